@@ -21,9 +21,15 @@ TOKEN_PATTERN = r"(?U)\S+"
 VOICE_TAG_PATTERN = r"<v Speaker[0-9]+>([^\n\r]*?)</v>"
 
 
+# Upper-case letters whose whole-string lower-casing differs from the
+# per-character mapping: dotted capital I and capital sigma.
+_CONTEXT_FREE_LOWER = ("İΣ", "iσ")
+
+
 def lower_chars(text: Column) -> Column:
-    """Lower-case per character."""
-    return F.lower(text)
+    """Lower-case per character (no context-dependent or multi-character
+    mappings), as a code-point table would."""
+    return F.lower(F.translate(text, *_CONTEXT_FREE_LOWER))
 
 
 def normalize(text: Column) -> Column:
