@@ -153,3 +153,27 @@ def rank_in_order(
         .withColumn(out, (F.col("_off") + F.col("_local")).cast("long"))
         .drop("_w", "_local", "_off", _BLK)
     )
+
+
+def largest_before(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    block: Column,
+    value: Column,
+    out: str,
+) -> DataFrame:
+    """Add ``out``: the largest ``value`` over all rows before this one in
+    ``order`` within ``keys`` (NULL on the first row), computed as a running
+    maximum inside each block plus the maximum of all earlier blocks."""
+    d = df.withColumn(_BLK, block).withColumn("_v", value)
+    frame = Window.partitionBy(*keys, _BLK).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, -1)
+    d = d.withColumn("_local", F.max("_v").over(frame))
+    tops = d.groupBy(*keys, _BLK).agg(F.max("_v").alias("_top"))
+    earlier = Window.partitionBy(*keys).orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
+    carry_in = tops.select(*keys, _BLK, F.max("_top").over(earlier).alias("_carry"))
+    return (
+        d.join(carry_in, on=[*keys, _BLK], how="left")
+        .withColumn(out, F.greatest("_local", "_carry"))
+        .drop("_v", "_local", "_carry", _BLK)
+    )
