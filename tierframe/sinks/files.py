@@ -26,7 +26,8 @@ SUMMARY_SCHEMA = "relative_path string, n_lines long, n_bytes long"
 MANIFEST_DIR = "_manifest"
 
 
-def _filesystem(out_dir: str):
+def filesystem_for(out_dir: str):
+    """A pyarrow file system and path for a local folder or a URI."""
     from pyarrow import fs
 
     if "://" in out_dir:
@@ -36,7 +37,7 @@ def _filesystem(out_dir: str):
 
 def _write_sorted(out_dir: str, newline: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        filesystem, root = _filesystem(out_dir)
+        filesystem, root = filesystem_for(out_dir)
         current = None
         stream = None
         tmp = final = None
