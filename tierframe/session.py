@@ -41,3 +41,34 @@ def state_root(spark: SparkSession) -> str:
 def new_state_dir(spark: SparkSession, name: str) -> str:
     """A fresh sub-folder of the state root for one run of job ``name``."""
     return f"{state_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers.
+
+    Steps that run Python on executors (``applyInPandas``, ``mapInPandas``,
+    stateful streams) pickle functions of this package by reference.  The
+    package is zipped once per application and added with ``addPyFile``,
+    as ``--py-files`` would at submit time.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(package_dir)
+    archive = os.path.join(tempfile.mkdtemp(prefix="tierframe-"), "tierframe.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, names in os.walk(package_dir):
+            for name in names:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)

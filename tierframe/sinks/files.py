@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierframe.session import ship_package
+
 SUMMARY_SCHEMA = "relative_path string, n_lines long, n_bytes long"
 MANIFEST_DIR = "_manifest"
 
@@ -83,6 +85,7 @@ def write_lines(
         .sortWithinPartitions("relative_path", *order)
         .select("relative_path", "line")
     )
+    ship_package(lines.sparkSession)
     summary = ordered.mapInPandas(_write_sorted(out_dir, newline), SUMMARY_SCHEMA)
     manifest = f"{out_dir.rstrip('/')}/{MANIFEST_DIR}"
     summary.write.mode("overwrite").parquet(manifest)
@@ -94,3 +97,44 @@ def write_contents(files: DataFrame, out_dir: str) -> DataFrame:
     trailing newline."""
     lines = files.select("relative_path", F.lit(0).alias("line_no"), F.col("content").alias("line"))
     return write_lines(lines, out_dir, newline="")
+
+
+COPY_SCHEMA = "audio_target string, copied boolean, reason string"
+
+
+def _copy_partition(source_root: str, out_dir: str):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        src_fs, src_root = filesystem_for(source_root)
+        dst_fs, dst_root = filesystem_for(out_dir)
+        for batch in batches:
+            done = []
+            for source, target in zip(batch["audio_source"], batch["audio_target"]):
+                src = f"{src_root.rstrip('/')}/{source}"
+                dst = f"{dst_root.rstrip('/')}/{target}"
+                if src_fs.get_file_info(src).type.name != "File":
+                    done.append((target, False, "missing_source"))
+                    continue
+                dst_fs.create_dir(dst.rsplit("/", 1)[0], recursive=True)
+                tmp = f"{dst}.part-{uuid.uuid4().hex}"
+                with src_fs.open_input_stream(src) as fin, dst_fs.open_output_stream(tmp) as fout:
+                    while True:
+                        chunk = fin.read(1 << 20)
+                        if not chunk:
+                            break
+                        fout.write(chunk)
+                dst_fs.move(tmp, dst)
+                done.append((target, True, None))
+            yield pd.DataFrame(done, columns=["audio_target", "copied", "reason"])
+
+    return run
+
+
+def copy_files(pairs: DataFrame, source_root: str, out_dir: str) -> DataFrame:
+    """Copy ``audio_source`` (relative to ``source_root``) to ``audio_target``
+    (relative to ``out_dir``) on the executors, streaming each file in 1 MiB
+    pieces; the report is stored in ``out_dir/_copied`` and returned."""
+    ship_package(pairs.sparkSession)
+    report = pairs.repartition("audio_target").mapInPandas(_copy_partition(source_root, out_dir), COPY_SCHEMA)
+    target = f"{out_dir.rstrip('/')}/_copied"
+    report.write.mode("overwrite").parquet(target)
+    return pairs.sparkSession.read.parquet(target)
