@@ -80,3 +80,51 @@ def test_flatten_numbers_across_blocks(spark):
         al.SEQ_BLOCK = old
     assert seqs == list(range(sum(i % 3 for i in range(50))))
     assert flat.where(F.col("pos") == 1).count() == sum(1 for i in range(50) if i % 3 == 2)
+
+
+COMPARISON_SQL = """
+WITH u AS (SELECT recording_id, seq, text, language, words, CAST(round(start_s * 1000000) AS BIGINT) AS start_us,
+                  CAST(round(end_s * 1000000) AS BIGINT) AS end_us FROM asr_segments),
+w AS (SELECT DISTINCT word_id, recording_id, source, seq, text, CAST(round(start_s * 1000000) AS BIGINT) AS start_us,
+             CAST(round(start_s * 1000000) AS BIGINT) + CAST(round(duration_s * 1000000) AS BIGINT) AS end_us
+      FROM aligned_words WHERE source IN ('mfa_en', 'mfa_es')),
+att AS (SELECT w.*, (SELECT u.seq FROM u WHERE u.recording_id = w.recording_id AND u.start_us <= w.start_us
+                     ORDER BY u.start_us DESC, u.seq DESC LIMIT 1) AS utt_seq FROM w WHERE text <> ''),
+agg AS (SELECT recording_id, utt_seq, min(start_us) AS s, max_by(end_us, (start_us, source, seq)) AS e
+        FROM att WHERE utt_seq IS NOT NULL GROUP BY ALL),
+r AS (SELECT u.recording_id, u.seq, u.text, u.language, coalesce(agg.s, u.start_us) AS start_us,
+             coalesce(agg.e, u.end_us) AS end_us FROM u LEFT JOIN agg ON agg.recording_id = u.recording_id
+             AND agg.utt_seq = u.seq),
+aw AS (SELECT recording_id, seq AS oseq, x.word AS text, CAST(round(x.start * 1000000) AS BIGINT) AS start_us,
+              CAST(round(x."end" * 1000000) AS BIGINT) AS end_us, g AS pos
+       FROM (SELECT recording_id, seq, unnest(words) AS x, generate_subscripts(words, 1) AS g FROM u)),
+allt AS (SELECT recording_id, 0 AS tier_idx, 'MFA - Utterances' AS tier, seq AS o, '' AS src, start_us, end_us, text FROM r
+         UNION ALL SELECT recording_id, 1, 'WhisperX - Utterances', seq, '', start_us, end_us, text FROM u
+         UNION ALL SELECT recording_id, 2, 'Languages', seq, '', start_us, end_us, coalesce(language, '') FROM r
+         UNION ALL SELECT recording_id, 3, 'MFA - Words', seq, source, start_us, end_us, text FROM w WHERE text <> 'sil'
+         UNION ALL SELECT recording_id, 4, 'WhisperX - Words', o2, '', start_us, end_us, text FROM
+           (SELECT *, row_number() OVER (PARTITION BY recording_id ORDER BY oseq, pos) - 1 AS o2 FROM aw)
+           WHERE start_us IS NOT NULL AND end_us IS NOT NULL),
+n AS (SELECT *, row_number() OVER (PARTITION BY recording_id, tier_idx ORDER BY start_us, o, src) - 1 AS seq FROM allt),
+p AS (SELECT *, lag(end_us) OVER (PARTITION BY recording_id, tier_idx ORDER BY seq) AS pe FROM n),
+q AS (SELECT *, CASE WHEN pe > start_us THEN start_us + 1000 ELSE start_us END AS s FROM p)
+SELECT recording_id, tier_idx, tier, seq, s AS start_us, end_us, text,
+       coalesce(s < pe, false) OR s >= end_us AS unresolved FROM q"""
+
+
+def test_comparison_grid_matches_sql(spark, sf001):
+    assert assert_same_rows(jobs.comparison_grid(spark, sf001), COMPARISON_SQL, sf001) > 0
+
+
+def test_neural_aligner_tiers(spark, sf001):
+    rows = jobs.ctm_to_nudged_tiers(spark, sf001)
+    by_tier = {r.tier_idx: r.n for r in rows.groupBy("tier_idx").agg(F.count("*").alias("n")).collect()}
+    from tests.compare import duckdb_rows
+
+    _, words = duckdb_rows("SELECT count(DISTINCT word_id) FROM aligned_words WHERE source = 'nfa'", sf001)
+    _, utts = duckdb_rows("SELECT count(*) FROM asr_segments WHERE recording_id IN "
+                          "(SELECT recording_id FROM aligned_words WHERE source = 'nfa')", sf001)
+    assert by_tier == {0: utts[0][0], 1: words[0][0]}
+    seqs = rows.groupBy("recording_id", "tier_idx").agg(F.min("seq").alias("a"), F.max("seq").alias("b"),
+                                                        F.count("*").alias("n")).collect()
+    assert all(r.a == 0 and r.b == r.n - 1 for r in seqs)

@@ -1,0 +1,29 @@
+"""Batch inference: a model defined here stands in for a speech model."""
+
+from __future__ import annotations
+
+
+def test_model_runs_per_recording_and_reports_failures(spark):
+    from tierframe.operators.inference import run_speech_model
+
+    recs = spark.createDataFrame(
+        [(f"r{i}", f"a/r{i}.wav") for i in range(20)] + [("bad", "a/bad.wav"), ("none", None)],
+        "recording_id string, audio_path string",
+    )
+
+    def load_model():
+        def model(path):
+            if "bad" in path:
+                raise RuntimeError("cannot decode")
+            return [{"start": 0.5, "end": 1.25, "text": path}, {"start": 2, "end": 3, "word": "x", "score": 0.9}]
+
+        return model
+
+    rows = run_speech_model(recs, load_model, audio_root="/data", tasks=4).collect()
+    ok = [r for r in rows if r.error is None]
+    assert len(ok) == 40
+    assert {(r.seq, r.start_us, r.end_us) for r in ok if r.recording_id == "r3"} == {(0, 500_000, 1_250_000),
+                                                                                      (1, 2_000_000, 3_000_000)}
+    assert [r.text for r in ok if r.recording_id == "r3" and r.seq == 0] == ["/data/a/r3.wav"]
+    errors = [r for r in rows if r.error is not None]
+    assert [(r.recording_id, r.error) for r in errors] == [("bad", "RuntimeError: cannot decode")]

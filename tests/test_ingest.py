@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import re
 
 import pytest
@@ -292,3 +293,30 @@ def test_odd_files(spark):
     assert [(r.tier, r.start_us, r.end_us, r.text, r.encoding) for r in t] == [("U", 500_000, 1_500_000, "", "UTF-16")]
     reasons = {r.file_id: r.reason for r in files.quarantine(raw).collect()}
     assert reasons == {4: "bad_encoding", 5: "bad_json"}
+
+
+def test_ingest_all_is_restartable(spark, sf001, scratch_dir, files):
+    state = f"{scratch_dir}/state"
+    raw = spark.read.parquet(os.path.join(sf001, "raw_files.parquet"))
+    first_half = raw.where("file_id % 2 = 0")
+    part = jobs.ingest_files(first_half, state).collect()
+    assert {r.file_id for r in part} == {r.file_id for r in first_half.select("file_id").collect()}
+    # An interrupted run leaves tables without a commit marker; it is ignored.
+    raw.limit(3).write.parquet(f"{state}/files/run=interrupted")
+    full = jobs.ingest_all_transcripts(spark, sf001, state_dir=state)
+    again = jobs.ingest_all_transcripts(spark, sf001, state_dir=state)
+    rows = sorted(tuple(r) for r in full.collect())
+    assert rows == sorted(tuple(r) for r in again.collect())
+    assert len(rows) == len(files) == len({r[0] for r in rows})
+    by_id = {r[0]: r for r in rows}
+    for f in files:
+        reason = _reason(f)
+        _, _, kind, status, why, n = by_id[f["file_id"]]
+        if reason in ("hidden", "temporary", "empty"):
+            assert (kind, status, why, n) == ("skipped", "skipped", reason, 0)
+        elif reason:
+            assert (status, why, n) == ("quarantined", reason, 0)
+        else:
+            assert status == "loaded" and why is None and n > 0
+    loaded = spark.read.parquet(f"{state}/intervals/run=*")
+    assert loaded.groupBy("file_id", "tier_idx", "seq").count().where("count > 1").count() == 0

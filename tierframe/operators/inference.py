@@ -1,0 +1,64 @@
+"""Batch inference with a caller-supplied speech model.
+
+Recognition, alignment and diarization models are outside this package.  The
+caller passes ``load_model``, a function that returns a model object: calling
+the model with an audio path gives a list of records (dicts with ``start`` and
+``end`` in seconds, plus ``text``/``word``, ``score`` or ``speaker``).  Each
+task loads the model once and runs it over its recordings; audio paths travel,
+never audio bytes.  A failure becomes an error row for that recording instead
+of failing the job.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tierframe.session import ship_package
+
+OUTPUT_SCHEMA = (
+    "recording_id string, seq long, start_us long, end_us long, text string, score double, "
+    "speaker string, error string"
+)
+
+
+def _us(value) -> int | None:
+    return None if value is None else int(round(float(value) * 1_000_000))
+
+
+def _run(load_model: Callable, audio_root: str):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model = None
+        for batch in batches:
+            out = []
+            for rec, path in zip(batch["recording_id"], batch["audio_path"]):
+                try:
+                    if model is None:
+                        model = load_model()
+                    full = f"{audio_root.rstrip('/')}/{path}" if audio_root else path
+                    for i, item in enumerate(model(full)):
+                        out.append((rec, i, _us(item.get("start")), _us(item.get("end")),
+                                    item.get("text", item.get("word")), item.get("score"), item.get("speaker"), None))
+                except Exception as exc:  # the recording's failure is reported as a row
+                    out.append((rec, None, None, None, None, None, None, f"{type(exc).__name__}: {exc}"))
+            yield pd.DataFrame(out, columns=[c.split()[0] for c in OUTPUT_SCHEMA.split(", ")])
+
+    return run
+
+
+def run_speech_model(
+    recordings: DataFrame, load_model: Callable, audio_root: str = "", tasks: int | None = None
+) -> DataFrame:
+    """Run the model over every recording with an audio path.
+
+    Recordings are spread over ``tasks`` partitions by key (default: the
+    session's shuffle partitions); rows are ``recording_id, seq, start_us,
+    end_us, text, score, speaker, error``.
+    """
+    ship_package(recordings.sparkSession)
+    todo = recordings.where(F.col("audio_path").isNotNull()).select("recording_id", "audio_path")
+    spread = todo.repartition(tasks, "recording_id") if tasks else todo.repartition("recording_id")
+    return spread.mapInPandas(_run(load_model, audio_root), OUTPUT_SCHEMA)
