@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for.  AQE re-plans shuffles at run time and
 # splits skewed join partitions; the time zone keeps timestamps comparable.
@@ -27,9 +27,11 @@ def state_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs that must survive a restart (ingest, upsert, streams) keep their
-    progress there.  The setting must name storage every executor can reach.
+    progress there.  The setting must name storage every executor can reach;
+    a folder given to ``SparkContext.setCheckpointDir`` is used when the
+    setting is absent.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
@@ -72,3 +74,18 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, parent))
     sc.addPyFile(archive)
     _SHIPPED.add(sc.applicationId)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Save ``df`` in the shared checkpoint folder and go on from the saved rows.
+
+    Used where one intermediate result feeds several branches of a job.  A
+    plan is a tree, so without the cut every branch repeats the work (and its
+    planning) that made the result; after it, the branches read the saved rows,
+    and a lost executor no longer sends the job back to the sources.  The rows
+    keep their partitioning, so joins on the same keys add no exchange.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{state_root(df.sparkSession)}/checkpoints")
+    return df.checkpoint(eager=True)
