@@ -84,27 +84,26 @@ def valid_utf8() -> Column:
 
 def valid_utf16() -> Column:
     """For content with a UTF-16 byte-order mark: an even number of bytes and
-    no unpaired surrogate.  Checked on the array of 2-byte code units (as hex),
-    so the cost is linear in the file."""
+    no unpaired surrogate.  Each 2-byte code unit (as hex) is classed as a high
+    surrogate ``H``, a low surrogate ``L`` or other ``N``; a high not followed
+    by a low, or a low not preceded by a high, is unpaired.  One pass over the
+    units and one regular expression, so the cost is linear in the file."""
     mark = utf16_mark()
     units = F.regexp_extract_all(F.hex(F.expr("substring(content, 3)")), F.lit("[0-9A-F]{4}"), 0)
 
     def top(u: Column) -> Column:
         return F.when(mark == "LE", F.substring(u, 3, 2)).otherwise(F.substring(u, 1, 2))
 
-    def high(u: Column) -> Column:
-        return F.coalesce(top(u).between("D8", "DB"), F.lit(False))
-
-    def low(u: Column) -> Column:
-        return F.coalesce(top(u).between("DC", "DF"), F.lit(False))
-
-    unpaired = F.exists(
+    classes = F.array_join(
         F.transform(
             units,
-            lambda u, i: (high(u) & ~low(F.get(units, i + 1))) | (low(u) & ~high(F.get(units, i - 1))),
+            lambda u: F.when(top(u).between("D8", "DB"), F.lit("H"))
+            .when(top(u).between("DC", "DF"), F.lit("L"))
+            .otherwise(F.lit("N")),
         ),
-        lambda bad: bad,
+        "",
     )
+    unpaired = classes.rlike("H(?!L)|(?<!H)L")
     return F.when(mark.isNotNull(), (F.length("content") % 2 == 0) & ~unpaired)
 
 
@@ -144,12 +143,10 @@ def lines_of(text: Column) -> Column:
 
 
 def header_missing(header: Column, names: Sequence[str] = HEADER_NAMES) -> Column:
-    """True when the tab-separated header lacks one of ``names``."""
+    """True when the tab-separated header lacks one of ``names``.  The header
+    is referenced once, so the decoding that produced it runs once."""
     fields = F.split(header, "\t", -1)
-    missing = F.lit(False)
-    for n in names:
-        missing = missing | (F.array_position(fields, F.lit(n)) == 0)
-    return missing
+    return F.size(F.array_except(F.array(*[F.lit(n) for n in names]), fields)) > 0
 
 
 ASR_JSON_SCHEMA = (
