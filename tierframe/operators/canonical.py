@@ -32,17 +32,23 @@ def asr_utterances(segments: DataFrame) -> DataFrame:
     )
 
 
-def aligner_words(aligned: DataFrame, sources: Iterable[str] | None = None) -> DataFrame:
+def aligner_words(
+    aligned: DataFrame, sources: Iterable[str] | None = None, distinct: bool = True
+) -> DataFrame:
     """Distinct aligner words with microsecond times: ``word_id, recording_id,
     source, seq, start_us, end_us, text, conf, loaded_at``.
 
-    Rows equal in ``word_id`` are copies of one delivery, so one is kept.
+    Rows equal in ``word_id`` are copies of one delivery, so one is kept.  With
+    ``distinct=False`` the copies stay, for a caller that drops them later
+    inside partitioning it needs anyway (see ``attach_words``).
     """
     rows = aligned
     if sources is not None:
         rows = rows.where(F.col("source").isin(list(sources)))
+    if distinct:
+        rows = rows.dropDuplicates(["word_id"])
     start = seconds_to_us(F.col("start_s"))
-    return rows.dropDuplicates(["word_id"]).select(
+    return rows.select(
         "word_id",
         "recording_id",
         "source",

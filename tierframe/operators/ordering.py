@@ -81,12 +81,16 @@ def last_marker_at_or_before(
     is_marker: Column,
     value: Column,
     out: str,
+    keep_block: str | None = None,
 ) -> DataFrame:
     """Backward as-of: for every row, ``value`` of the latest marker row at or
     before it in ``order`` within ``keys`` (NULL when none).
 
     This is the as-of join of a probe side and a marker side that were unioned
     into ``df``; it plans as windows and one small join, never a range join.
+    With ``keep_block`` the block column is kept under that name: the rows
+    leave hash-partitioned on ``keys`` and the block, so a later step keyed on
+    them (plus anything else) needs no exchange.
     """
     marked = F.when(is_marker, value)
     d = df.withColumn(_BLK, block).withColumn("_mark", marked)
@@ -108,11 +112,14 @@ def last_marker_at_or_before(
     carry_in = per_block.select(
         *keys, _BLK, F.last("_blk_last", ignorenulls=True).over(earlier).alias("_carry")
     )
-    return (
+    joined = (
         d.join(carry_in, on=[*keys, _BLK], how="left")
         .withColumn(out, F.coalesce("_local", "_carry"))
-        .drop("_mark", "_local", "_carry", _BLK)
+        .drop("_mark", "_local", "_carry")
     )
+    if keep_block is not None:
+        return joined.withColumnRenamed(_BLK, keep_block)
+    return joined.drop(_BLK)
 
 
 def rank_in_order(
