@@ -18,6 +18,7 @@ CASES = [
     (jobs.assign_speakers, jobs.ASSIGNED_SPEAKERS_SQL),
     (jobs.speaker_talk_time, jobs.TALK_TIME_SQL),
     (jobs.recording_coverage, jobs.COVERAGE_SQL),
+    (jobs.overlapping_speech_time, jobs.OVERLAPPING_SPEECH_SQL),
 ]
 
 
@@ -84,3 +85,42 @@ def test_union_spans_buckets(spark):
     )
     got = {r.recording_id: r.union_us for r in iv.union_length(rows, ["recording_id"]).collect()}
     assert got == {"r": 200_000_001}
+
+
+def _brute_overlap(turns):
+    """Per recording, count active distinct speakers at every microsecond."""
+    out = {}
+    for rec in {t[0] for t in turns}:
+        mine = [t for t in turns if t[0] == rec and t[2] < t[3]]
+        if not mine:
+            continue
+        lo, hi = min(t[2] for t in mine), max(t[3] for t in mine)
+        speech = overlap = 0
+        for x in range(lo, hi):
+            k = len({t[1] for t in mine if t[2] <= x < t[3]})
+            speech += k >= 1
+            overlap += k >= 2
+        out[rec] = (len({t[1] for t in mine}), speech, overlap)
+    return out
+
+
+def test_overlapping_speech_matches_brute_force(spark):
+    from tierframe.operators.intervals import overlapping_speech
+
+    turns = [
+        ("a", "S0", 0, 50), ("a", "S1", 40, 90), ("a", "S2", 45, 60),   # three at once
+        ("a", "S0", 10, 30),                                              # S0 overlapping itself
+        ("a", "S1", 95, 95),                                              # zero length: ignored
+        ("a", "S0", 120, 260), ("a", "S1", 130, 135), ("a", "S1", 199, 201),  # across bucket edges
+        ("b", "S0", 5, 25), ("b", "S0", 25, 40),                          # one speaker, touching
+        ("c", "S1", 30, 10),                                              # only a reversed turn
+    ]
+    df = spark.createDataFrame(turns, "recording_id string, speaker string, start_us long, end_us long")
+    got = {r.recording_id: (r.n_speakers, r.speech_us, r.overlap_us, r.overlap_share)
+           for r in overlapping_speech(df, bucket_us=100).collect()}
+    expected = _brute_overlap(turns)
+    assert set(got) == set(expected) == {"a", "b"}
+    for rec, (n, speech, overlap) in expected.items():
+        assert got[rec][:3] == (n, speech, overlap)
+        assert got[rec][3] == pytest.approx(overlap / speech)
+    assert got["a"][2] > 0 and got["b"][2] == 0

@@ -265,6 +265,42 @@ def speaker_talk_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return iv.talk_and_overlap(turns)
 
 
+# Each speaker's turns merged into islands, then a +1/-1 sweep of all islands
+# of a recording: time with one or more, and with two or more, speakers.
+OVERLAPPING_SPEECH_SQL = """
+WITH t AS (SELECT recording_id, speaker, CAST(round(start_s * 1000000) AS BIGINT) AS s,
+                  CAST(round(end_s * 1000000) AS BIGINT) AS e FROM speaker_turns),
+v AS (SELECT * FROM t WHERE s < e),
+g AS (SELECT *, CASE WHEN max(e) OVER (PARTITION BY recording_id, speaker ORDER BY s, e
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) >= s THEN 0 ELSE 1 END AS fresh
+      FROM v),
+i AS (SELECT *, sum(fresh) OVER (PARTITION BY recording_id, speaker ORDER BY s, e ROWS UNBOUNDED PRECEDING) AS island
+      FROM g),
+isl AS (SELECT recording_id, speaker, min(s) AS s, max(e) AS e FROM i GROUP BY recording_id, speaker, island),
+ev AS (SELECT recording_id, s AS t, 1 AS d FROM isl UNION ALL SELECT recording_id, e AS t, -1 AS d FROM isl),
+sw AS (SELECT recording_id, sum(d) OVER (PARTITION BY recording_id ORDER BY t, d ROWS UNBOUNDED PRECEDING) AS act,
+              coalesce(lead(t) OVER (PARTITION BY recording_id ORDER BY t, d) - t, 0) AS span FROM ev),
+k AS (SELECT recording_id, CAST(sum(CASE WHEN act >= 1 THEN span ELSE 0 END) AS BIGINT) AS speech_us,
+             CAST(sum(CASE WHEN act >= 2 THEN span ELSE 0 END) AS BIGINT) AS overlap_us FROM sw GROUP BY recording_id),
+n AS (SELECT recording_id, CAST(count(DISTINCT speaker) AS BIGINT) AS n_speakers FROM v GROUP BY recording_id)
+SELECT n.recording_id, n.n_speakers, k.speech_us, k.overlap_us,
+       CASE WHEN k.speech_us > 0 THEN k.overlap_us / k.speech_us END AS overlap_share
+FROM n JOIN k USING (recording_id)"""
+
+
+def overlapping_speech_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per recording: how many diarized speakers, how long anyone speaks, and
+    how long two or more speakers talk at once (with its share of speech).
+    Overlapping talk is a turn-taking measure for parent-child sessions."""
+    turns = read_table(spark, data_dir, "speaker_turns").select(
+        "recording_id",
+        "speaker",
+        seconds_to_us(F.col("start_s")).alias("start_us"),
+        seconds_to_us(F.col("end_s")).alias("end_us"),
+    )
+    return iv.overlapping_speech(turns)
+
+
 COVERAGE_SQL = """
 WITH t AS (SELECT DISTINCT * FROM tier_intervals WHERE tier_idx = 0 AND start_us < end_us),
 c AS (SELECT recording_id, count(*) AS n, sum(gain) AS covered FROM (
