@@ -124,3 +124,26 @@ def test_overlapping_speech_matches_brute_force(spark):
         assert got[rec][:3] == (n, speech, overlap)
         assert got[rec][3] == pytest.approx(overlap / speech)
     assert got["a"][2] > 0 and got["b"][2] == 0
+
+
+def test_talk_and_overlap_matches_brute_force(spark):
+    from tierframe.operators.intervals import talk_and_overlap
+
+    turns = [
+        ("a", "S0", 0, 50), ("a", "S1", 40, 90), ("a", "S2", 45, 60), ("a", "S0", 10, 30),
+        ("a", "S2", 58, 58), ("a", "S0", 120, 260), ("a", "S1", 130, 135), ("a", "S1", 199, 201),
+        ("a", "S2", 300, 310), ("b", "S0", 5, 25), ("b", "S0", 25, 40),
+    ]
+    df = spark.createDataFrame(turns, "recording_id string, speaker string, start_us long, end_us long")
+    got = {(r.recording_id, r.speaker): (r.n_turns, r.talk_us, r.overlap_us)
+           for r in talk_and_overlap(df, bucket_us=100).collect()}
+    expected = {}
+    for rec, spk in {(t[0], t[1]) for t in turns if t[2] < t[3]}:
+        mine = [t for t in turns if t[0] == rec and t[2] < t[3]]
+        talk = shared = 0
+        for x in range(0, 400):
+            active = {t[1] for t in mine if t[2] <= x < t[3]}
+            talk += spk in active
+            shared += spk in active and len(active) >= 2
+        expected[(rec, spk)] = (sum(1 for t in mine if t[1] == spk), talk, shared)
+    assert got == expected
