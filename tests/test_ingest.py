@@ -320,3 +320,21 @@ def test_ingest_all_is_restartable(spark, sf001, scratch_dir, files):
             assert status == "loaded" and why is None and n > 0
     loaded = spark.read.parquet(f"{state}/intervals/run=*")
     assert loaded.groupBy("file_id", "tier_idx", "seq").count().where("count > 1").count() == 0
+
+
+def test_utf16_validity_finds_unpaired_surrogates(spark):
+    from tierframe.sources.files import valid_utf16
+
+    # Made-up byte strings: a byte-order mark, then code units.
+    cases = [
+        ("FFFE" "4100" "3DD8" "00DE" "4200", True),   # little-endian surrogate pair
+        ("FFFE" "4100" "3DD8" "4200", False),         # high surrogate alone
+        ("FFFE" "00DE" "4100", False),                # low surrogate alone
+        ("FFFE" "3DD8", False),                       # high surrogate at the end
+        ("FEFF" "0041" "D83D" "DE00", True),          # big-endian pair
+        ("FEFF" "DE00" "D83D", False),                # pair in the wrong order
+        ("FFFE" "41", False),                         # odd number of bytes
+        ("4142", None),                               # no byte-order mark
+    ]
+    df = spark.createDataFrame([(bytes.fromhex(h),) for h, _ in cases], "content binary")
+    assert [r[0] for r in df.select(valid_utf16()).collect()] == [ok for _, ok in cases]

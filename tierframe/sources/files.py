@@ -84,27 +84,25 @@ def valid_utf8() -> Column:
 
 def valid_utf16() -> Column:
     """For content with a UTF-16 byte-order mark: an even number of bytes and
-    no unpaired surrogate.  Each 2-byte code unit (as hex) is classed as a high
-    surrogate ``H``, a low surrogate ``L`` or other ``N``; a high not followed
-    by a low, or a low not preceded by a high, is unpaired.  One pass over the
-    units and one regular expression, so the cost is linear in the file."""
+    no unpaired surrogate.
+
+    The bytes after the mark are written as hex with a space after every code
+    unit (4 hex digits), so a pattern ending in that space can only match a
+    whole unit.  A high surrogate not followed by a low one, or a low one not
+    preceded by a high one, is unpaired.  Native regular expressions only, so
+    the cost is linear in the file."""
     mark = utf16_mark()
-    units = F.regexp_extract_all(F.hex(F.expr("substring(content, 3)")), F.lit("[0-9A-F]{4}"), 0)
-
-    def top(u: Column) -> Column:
-        return F.when(mark == "LE", F.substring(u, 3, 2)).otherwise(F.substring(u, 1, 2))
-
-    classes = F.array_join(
-        F.transform(
-            units,
-            lambda u: F.when(top(u).between("D8", "DB"), F.lit("H"))
-            .when(top(u).between("DC", "DF"), F.lit("L"))
-            .otherwise(F.lit("N")),
-        ),
-        "",
+    spaced = F.regexp_replace(F.hex(F.expr("substring(content, 3)")), "([0-9A-F]{4})", "$1 ")
+
+    def unpaired(high: str, low: str) -> Column:
+        return spaced.rlike(f"{high}(?!{low})|(?<!{high}){low}")
+
+    # Surrogate units: high D800-DBFF, low DC00-DFFF; little-endian units put
+    # the low byte first.
+    bad = F.when(mark == "LE", unpaired("[0-9A-F]{2}D[89AB] ", "[0-9A-F]{2}D[C-F] ")).otherwise(
+        unpaired("D[89AB][0-9A-F]{2} ", "D[C-F][0-9A-F]{2} ")
     )
-    unpaired = classes.rlike("H(?!L)|(?<!H)L")
-    return F.when(mark.isNotNull(), (F.length("content") % 2 == 0) & ~unpaired)
+    return F.when(mark.isNotNull(), (F.length("content") % 2 == 0) & ~bad)
 
 
 def tier_table_encoding() -> Column:
