@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import os
+import re
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,9 +33,13 @@ def state_root(spark: SparkSession) -> str:
     Jobs that must survive a restart (ingest, upsert, streams) keep their
     progress there.  The setting must name storage every executor can reach;
     a folder given to ``SparkContext.setCheckpointDir`` is used when the
-    setting is absent.
+    setting is absent.  Spark in local mode has one machine, so there a new
+    temporary folder does.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    if not spark.conf.get("spark.checkpoint.dir", None) and not sc.getCheckpointDir() and re.match(r"local(\[|$)", sc.master):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tierframe-state-"))
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
@@ -56,10 +64,6 @@ def ship_package(spark: SparkSession) -> None:
     package is zipped once per application and added with ``addPyFile``,
     as ``--py-files`` would at submit time.
     """
-    import os
-    import tempfile
-    import zipfile
-
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
