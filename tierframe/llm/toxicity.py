@@ -26,7 +26,9 @@ FEATURES = 1 << 22
 BEGINNINGS = (4, 5, 6, 7)
 PER_WORD = 1 + len(BEGINNINGS)
 TRAINING_DOCUMENTS = 8000
-STEPS = 150
+STEPS = 250
+#: Highest logit of a sentence without evidence.
+NEUTRAL = -8.0
 THRESHOLD = 0.5
 #: Bytes that end a sentence: line break, exclamation mark, full stop, question mark.
 SENTENCE_ENDS = np.isin(np.arange(256), [10, 33, 46, 63])
@@ -64,12 +66,14 @@ def word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return features.reshape(-1), first * PER_WORD, np.searchsorted(places[first], offsets), spans
 
 
-def noisy_or(logits: np.ndarray, bounds: np.ndarray, empty: float) -> np.ndarray:
-    """Chance that any sentence of each text is toxic; ``empty`` is the logit of
-    a text without sentences."""
-    clean = np.concatenate([[0.0], np.cumsum(-np.logaddexp(0, logits))])
-    clean = np.where(np.diff(bounds) > 0, clean[bounds[1:]] - clean[bounds[:-1]], -np.logaddexp(0, empty))
-    return -np.expm1(np.minimum(clean, 0))
+def noisy_or(logits: np.ndarray, evident: np.ndarray, bounds: np.ndarray, neutral: float) -> np.ndarray:
+    """Chance that any sentence of each text is toxic.
+
+    Sentences without evidence count as one neutral sentence together, so a
+    long clean text is as clean as a short one.
+    """
+    clean = np.concatenate([[0.0], np.cumsum(np.where(evident, -np.logaddexp(0, logits), 0.0))])
+    return -np.expm1(np.minimum(clean[bounds[1:]] - clean[bounds[:-1]], 0) - np.logaddexp(0, neutral))
 
 
 class SentenceModel:
@@ -87,7 +91,7 @@ class SentenceModel:
         kind words never excuse a sentence.  A small L1 penalty clears features that
         the labels don't need.
         """
-        weights, bias = np.zeros(FEATURES, np.float32), -6.0
+        weights, bias = np.zeros(FEATURES, np.float32), NEUTRAL
         if not toxic.any() or toxic.all() or not len(first):
             return cls(weights, -bias if len(toxic) and toxic.all() else bias)
         ends = np.append(first, len(features))[bounds]
@@ -105,22 +109,25 @@ class SentenceModel:
         w, mean, square = (np.zeros(len(used) + 1) for _ in range(3))
         w[-1] = bias
         doc = np.repeat(np.arange(len(toxic)), np.diff(bounds))
+        evident = np.bincount(sentence, minlength=len(first)) > 0
         penalty = 0.05 / len(toxic)
         for step in range(1, steps + 1):
             logits = w[-1] + np.bincount(sentence, w[word], minlength=len(first))
-            p = 1 / (1 + np.exp(-np.clip(logits, -30, 30)))
-            chance = np.clip(noisy_or(logits, bounds, w[-1]), 1e-9, 1)
+            p = evident / (1 + np.exp(-np.clip(logits, -30, 30)))
+            chance = np.clip(noisy_or(logits, evident, bounds, w[-1]), 1e-9, 1)
             pull = np.where(toxic, (1 - chance) / chance, -1.0)[doc] * p
             gradient = np.append(np.bincount(word, pull[sentence], minlength=len(used)), pull.sum()) / len(toxic)
             gradient[:-1] -= penalty
             mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
             w += 0.2 * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
-            w[:-1], w[-1] = np.maximum(w[:-1], 0), min(w[-1], -5.0)
+            w[:-1], w[-1] = np.maximum(w[:-1], 0), min(w[-1], NEUTRAL)
         weights[used] = w[:-1]
         return cls(weights, float(w[-1]))
 
-    def logits(self, features: np.ndarray, first: np.ndarray) -> np.ndarray:
-        return self.bias + np.add.reduceat(self.weights[features], first) if len(first) else np.empty(0)
+    def logits(self, features: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each sentence's logit, and whether any word speaks for toxicity."""
+        evidence = np.add.reduceat(self.weights[features], first) if len(first) else np.empty(0)
+        return self.bias + evidence, evidence > 0
 
 
 def fit_toxicity(labelled: DataFrame, doc_id: str, text: str, toxic: str, documents: int = TRAINING_DOCUMENTS) -> SentenceModel:
@@ -153,19 +160,19 @@ def score_toxicity(docs: DataFrame, model: SentenceModel, text: str = "text", ke
     """``docs`` with ``score`` (chance of being toxic) and ``toxic_sentences``,
     the sentences more likely toxic than not, in order.
 
-    Null, empty and wordless texts get the score of one neutral sentence.  Columns
+    Null, empty and wordless texts get the score of a neutral sentence.  Columns
     of ``docs`` with these names are replaced; repeated rows are scored each.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def compute(texts: pa.Array) -> list[pa.Array]:
         features, first, bounds, spans = word_features(texts)
-        logits = shared.value.logits(features, first)
+        logits, evident = shared.value.logits(features, first)
         data, _ = text_bytes(texts)
-        bad = np.flatnonzero(logits > 0)
+        bad = np.flatnonzero(evident & (logits > 0))
         named = [data[a:b].tobytes().decode("utf-8", "replace").strip() for a, b in spans[bad].tolist()]
         return [
-            pa.array(noisy_or(logits, bounds, shared.value.bias)),
+            pa.array(noisy_or(logits, evident, bounds, shared.value.bias)),
             lists(pa.array(named, pa.string()), np.searchsorted(bad, bounds)),
         ]
 
