@@ -41,9 +41,11 @@ MODEL_WORDS = 1536
 ENDING_CLASSES = 512
 COMMON_WORDS = 1 << 18
 DIMENSIONS = 32
-NOISE_WORDS = 128
+NOISE_WORDS = 64
 BATCH = 4096
 LEARNING_RATE = 0.1
+#: Keeps the first steps of rare classes small; gradients are sums over a batch.
+FIRST_SQUARES = 17.0
 ROUNDS = 1
 SMOOTHING = 0.1
 _BLOBS_TO_DRIVER = 8
@@ -138,8 +140,8 @@ class LogBilinearModel:
         guess = one @ near + two @ far
         real = np.einsum("ij,ij->i", guess, predicted[target]) + bias[target] - log_noise[target]
         false = guess @ predicted[drawn].T + (bias - log_noise)[drawn]
-        up = 1 / (1 + np.exp(np.clip(real, -30, 30)))
-        down = -1 / (1 + np.exp(-np.clip(false, -30, 30)))
+        with np.errstate(over="ignore"):
+            up, down = 1 / (1 + np.exp(real)), -1 / (1 + np.exp(-false))
         to_guess = up[:, None] * predicted[target] + down @ predicted[drawn]
         change = np.zeros_like(self.parameters)
         for rows, gradient, columns in (
@@ -153,9 +155,8 @@ class LogBilinearModel:
             firsts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
             change[ordered[firsts], columns] += np.add.reduceat(gradient[order], firsts, axis=0)
         change[n:, :d], change[n:, d : 2 * d] = one.T @ to_guess, two.T @ to_guess
-        change /= len(target)
         squares += change**2
-        self.parameters += LEARNING_RATE * change / np.sqrt(squares + 1e-8)
+        self.parameters += LEARNING_RATE * change / np.sqrt(squares)
 
 
 def contexts(kinds: np.ndarray, bounds: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -238,7 +239,7 @@ def train_model(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", rou
 
         def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = LogBilinearModel(initial.value.copy(), len(noise))
-            rng, squares, tokens = np.random.default_rng(1), np.full_like(own.parameters, 1e-6), 0
+            rng, squares, tokens = np.random.default_rng(1), np.full_like(own.parameters, FIRST_SQUARES), 0
             for batch in batches:
                 for start, stop in slices(batch.column(0)):
                     found = words(batch.column(0).slice(start, stop - start), NOT_SPACE)
