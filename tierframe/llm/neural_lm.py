@@ -186,10 +186,19 @@ def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
 def read_vocabulary(counts: DataFrame) -> Vocabulary:
     """Totals of a word count and its most frequent words, at most COMMON_WORDS."""
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    is_end = (F.col("word") == END).desc()
-    common = counts.orderBy(is_end, F.col("count").desc(), "word").limit(COMMON_WORDS).toArrow()
+    # Words are counted by steps of their frequency, so no task has to order them all.
+    step = F.floor(F.log2("count") * 16)
+    least, so_far = 0, 0
+    for level, size in sorted(counts.groupBy(step).count().collect(), reverse=True):
+        so_far += size
+        if so_far > COMMON_WORDS:
+            least = level + 1
+            break
+    common = counts.where((step >= least) | (F.col("word") == END)).select("word", "count").toArrow()
+    common = common.sort_by([("count", "descending"), ("word", "ascending")])
     strings, numbers = common["word"].combine_chunks().cast(pa.string()), common["count"].to_numpy()
-    found = Vocabulary(strings, numbers, total, distinct)
+    first = np.argsort(np.not_equal(strings.to_numpy(zero_copy_only=False), END), kind="stable")
+    found = Vocabulary(strings.take(pa.array(first)), numbers[first], total, distinct)
     model = counts.sparkSession.sparkContext.broadcast(found)
 
     def kinds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
