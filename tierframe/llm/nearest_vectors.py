@@ -82,12 +82,15 @@ def search_block(
     bounds = np.take_along_axis(bounds, order, axis=1)
     limit = chi_square_limit(confidence, PROJECTIONS)
     reach = np.einsum("ij,ij->i", queries, queries) + longest
+    # Products are compared in steps far above their rounding, so equal vectors tie.
+    grain = max(reach.max(initial=0), 1e-300) * 2.0**-44
     best = np.full((len(queries), k), -np.inf)
-    ids = np.full((len(queries), k), np.iinfo(np.int64).max)
+    places_of = np.full((len(queries), k), len(rows))
+    names_of = np.append(row_ids, np.iinfo(np.int64).max)
     active = np.arange(len(queries))
     for step in range(len(leaves)):
         # The squared distance that belongs to the k-th product; endless while there are fewer than k.
-        distance = np.maximum(reach[active] - 2 * best[active, -1], 0)
+        distance = np.maximum(reach[active] - 2 * grain * best[active, -1], 0)
         same_as_last = bounds[active, step] <= (bounds[active, step - 1] * (1 + 1e-9) if step else 0)
         active = active[(bounds[active, step] <= limit * distance) | same_as_last]
         if not len(active):
@@ -97,15 +100,17 @@ def search_block(
         starts = np.flatnonzero(np.diff(chosen[by_leaf], prepend=-1))
         for group in np.split(active[by_leaf], starts[1:]):
             inside = leaves[order[group[0], step]]
-            # Summed in one order for every pair, so equal vectors have equal products.
-            products = np.einsum("qd,nd->qn", queries[group], rows[inside])
-            names = np.broadcast_to(row_ids[inside], products.shape)
-            products = np.where(names == query_ids[group, None], -np.inf, products)
+            products = np.rint(queries[group] @ rows[inside].T / grain)
+            products[query_ids[group, None] == row_ids[inside]] = -np.inf
+            improves = products.max(axis=1) >= best[group, -1]
+            group, products = group[improves], products[improves]
+            found = np.concatenate([places_of[group], np.broadcast_to(inside, products.shape)], axis=1)
             products = np.concatenate([best[group], products], axis=1)
-            names = np.concatenate([ids[group], names], axis=1)
-            top = np.lexsort((names, -products), axis=-1)[:, :k]
-            best[group], ids[group] = np.take_along_axis(products, top, 1), np.take_along_axis(names, top, 1)
-    return np.where(np.isneginf(best), -1, ids), best
+            top = np.lexsort((names_of[found], -products), axis=-1)[:, :k]
+            best[group], places_of[group] = np.take_along_axis(products, top, 1), np.take_along_axis(found, top, 1)
+    known = ~np.isneginf(best)
+    exact = np.einsum("qkd,qd->qk", rows[np.where(known, places_of, 0)], queries)
+    return np.where(known, names_of[places_of], -1), exact
 
 
 def nearest_vectors(
