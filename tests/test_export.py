@@ -88,10 +88,15 @@ def test_textgrids_round_trip(spark, sf0001, scratch_dir):
     files = scan_files(spark, scratch_dir, glob="*.TextGrid")
     _, back, failed = read_textgrid_files(files)
     assert failed.count() == 0
-    filled = jobs.fill_tier_gaps(spark, sf0001)
-    a = back.select("recording_id", "tier_idx", F.col("seq").alias("pos"), "start_us", "end_us", "text")
-    b = filled.select("recording_id", "tier_idx", "pos", "start_us", "end_us", "text")
-    assert sorted(tuple(r) for r in a.collect()) == sorted(tuple(r) for r in b.collect())
+    got = sorted((r.recording_id, r.tier, r.start_us, r.end_us, r.text) for r in back.where("text <> ''").collect())
+    _, rows = duckdb_rows(
+        "SELECT recording_id, tier, start_us, end_us, text FROM (SELECT DISTINCT * FROM tier_intervals) "
+        "WHERE start_us < end_us AND text <> ''", sf0001)
+    assert got == sorted(rows)
+    # The first tiers are those of the gap filler; overlapping rows follow in further tiers.
+    own = {(r.recording_id, r.tier_idx): r.tier for r in back.collect()}
+    filled = {tuple(r)[:2] for r in jobs.fill_tier_gaps(spark, sf0001).select("recording_id", "tier_idx").collect()}
+    assert filled < set(own)
 
 
 def test_asr_json_round_trip(spark, sf001, scratch_dir):

@@ -16,8 +16,9 @@ TIMECODE_PATTERN = r"(\d{2}):(\d{2}):(\d{2})\.(\d{1,3})"
 
 
 def seconds_to_us(seconds: Column) -> Column:
-    """Seconds (double) to microseconds, rounded to the nearest integer."""
-    return F.round(seconds * F.lit(US_PER_SECOND)).cast("long")
+    """Seconds (double) to microseconds, rounded to the nearest integer; NULL for
+    values that are no time (NaN, infinite or out of range)."""
+    return F.round(seconds * F.lit(US_PER_SECOND)).try_cast("long")
 
 
 def text_seconds_to_us(text: Column) -> Column:

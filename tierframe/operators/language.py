@@ -17,15 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierframe.functions.text import has_spanish_marker, lower_chars
-from tierframe.operators.vocabulary import small_side
+from tierframe.session import cut_lineage
 
 LANGUAGES = ("English", "Spanish")
 UNKNOWN = "Unknown"
 MARKER_LABEL = "Spanish"
 # Log-probabilities are stored as integers in millionths.
 WEIGHT_SCALE = 1_000_000
-# Largest model that is broadcast; beyond it scoring uses a shuffle join.
-BROADCAST_MODEL_ROWS = 2_000_000
 
 
 def letter_ngrams(text: Column, max_n: int = 3) -> Column:
@@ -51,13 +49,13 @@ def fit(labelled: DataFrame, languages: Sequence[str] = LANGUAGES) -> DataFrame:
     with integer log weights."""
     rows = labelled.where(F.col("label").isin(list(languages)))
     grams = rows.select("label", F.explode(letter_ngrams(F.col("text"))).alias("gram"))
-    counts = grams.groupBy("gram").pivot("label", list(languages)).count().na.fill(0)
-    # Per-class totals and the vocabulary size are a handful of numbers.
-    total = {r["label"]: r["count"] for r in grams.groupBy("label").count().collect()}
-    vocab = counts.count()
+    # Saved once: the totals, the weights and every scoring pass read these counts.
+    counts = cut_lineage(grams.groupBy("gram").pivot("label", list(languages)).count().na.fill(0))
+    vocab, *sums = counts.agg(F.count("*"), *(F.sum(lang) for lang in languages)).first()
+    total = {lang: number or 0 for lang, number in zip(languages, sums)}
     cols = []
     for lang in languages:
-        denominator = total.get(lang, 0) + vocab
+        denominator = total[lang] + vocab
         weight = F.round(F.log((F.col(lang) + 1) / F.lit(float(max(denominator, 1)))) * WEIGHT_SCALE)
         cols.append(weight.cast("long").alias(f"w_{lang}"))
     return counts.select("gram", *cols)
@@ -67,7 +65,7 @@ def predict(rows: DataFrame, model: DataFrame, keys: Sequence[str], languages: S
     """Add ``predicted``: the language with the largest summed weight over the
     text's known n-grams; ``Unknown`` on a tie or when no n-gram is known."""
     grams = rows.select(*keys, F.explode(letter_ngrams(F.col("text"))).alias("gram"))
-    scored = grams.join(small_side(model, BROADCAST_MODEL_ROWS), "gram").groupBy(*keys).agg(
+    scored = grams.join(model, "gram").groupBy(*keys).agg(
         *[F.sum(f"w_{lang}").alias(f"s_{lang}") for lang in languages]
     )
     best = F.greatest(*[F.col(f"s_{lang}") for lang in languages])

@@ -1,7 +1,7 @@
 """Target-vocabulary matching and dictionary checks.
 
-The vocabulary is a fixed list of forms (tens of rows), so it is broadcast;
-its size is checked before the hint is given.
+The vocabulary is a short list of forms; adaptive execution broadcasts it when its
+measured size allows.
 """
 
 from __future__ import annotations
@@ -11,28 +11,19 @@ from pyspark.sql import functions as F
 
 from tierframe.functions.text import normalize, tokens
 
-# Largest lexicon that is sent whole to every task.
-BROADCAST_LEXICON_ROWS = 100_000
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_LEXICON_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` for
-    a shuffle join.  Counting runs the (small) lexicon plan once."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
 
 def vocabulary_matches(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Word rows joined to every vocabulary form they equal ignoring case
     (upper-cased whole texts; no trimming, accents matter).  Adds
     ``form_language``."""
     forms = vocabulary.select(F.upper("form").alias("_form"), F.col("language").alias("form_language")).distinct()
-    return words.join(small_side(forms), F.upper(F.col("text")) == F.col("_form")).drop("_form")
+    return words.join(forms, F.upper(F.col("text")) == F.col("_form")).drop("_form")
 
 
 def filter_vocabulary(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Semi join: words whose whole text is a vocabulary form, ignoring case."""
     forms = vocabulary.select(F.upper("form").alias("_form")).distinct()
-    return words.join(small_side(forms), F.upper(F.col("text")) == F.col("_form"), "left_semi")
+    return words.join(forms, F.upper(F.col("text")) == F.col("_form"), "left_semi")
 
 
 def vocabulary_token_counts(words: DataFrame, vocabulary: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ from tierframe.functions.text import has_spanish_marker
 from tierframe.operators import language as lg
 from tierframe.operators import tiers as tr
 from tierframe.operators.canonical import asr_utterances, tier_rows
+from tierframe.session import cut_lineage, new_state_dir
+from tierframe.sinks.textgrid import write_textgrids
 from tierframe.tables import read_table
 
 # Training split: recordings whose participant number ends in an even digit.
@@ -97,11 +99,9 @@ def language_grid(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
 
 
 def tag_and_split_languages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Whole job: tag, add the Language tier and split by language; with
-    ``out_dir`` one TextGrid per recording is written there."""
+    """Whole job: tag, add the Language tier and split by language, with
+    one TextGrid per recording."""
     tiers, intervals = language_grid(spark, data_dir)
-    if out_dir is not None:
-        from tierframe.sinks.textgrid import write_textgrids
-
-        write_textgrids(tiers, intervals, out_dir)
+    intervals = cut_lineage(intervals)
+    write_textgrids(tiers, intervals, out_dir or new_state_dir(spark, "tag_and_split_languages"))
     return intervals.select(*tr.INTERVAL_COLS)

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from tierframe.operators import repair as rp
 from tierframe.operators.canonical import asr_utterances
+from tierframe.functions.time import seconds_to_us
+from tierframe.session import cut_lineage, new_state_dir
+from tierframe.sinks.files import save_report
 from tierframe.tables import read_table
 
 _SQL_TOKEN = r"[^\s\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
@@ -82,9 +85,26 @@ def repaired(spark: SparkSession, data_dir: str, rules: Sequence[str]) -> tuple[
     return rp.repair_overlaps(recognised_utterances(spark, data_dir), rules)
 
 
-def repair_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Survivors of one set-based pass of both rules."""
-    return repaired(spark, data_dir, ("oov", "echo"))[0]
+def repair_overlaps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Survivors of one set-based pass of both rules.
+
+    Removed rows are reported with their rule.  The recognised words are written
+    as they stand after the repair: those of removed utterances stay, without an
+    utterance.
+    """
+    survivors, removed = (cut_lineage(rows) for rows in repaired(spark, data_dir, rp.RULES))
+    out_dir = out_dir or new_state_dir(spark, "repair_overlaps")
+    save_report(removed, out_dir, "removed")
+    said = read_table(spark, data_dir, "asr_segments").select(
+        "recording_id", F.col("seq").alias("utt_seq"), F.size("words").alias("_n"), F.posexplode("words").alias("_i", "w")
+    )
+    words = said.select(
+        "recording_id", "utt_seq", F.col("_i").alias("position"), F.col("w.word").alias("text"),
+        seconds_to_us(F.col("w.start")).alias("start_us"), seconds_to_us(F.col("w.end")).alias("end_us"),
+        (F.col("_i") == F.col("_n") - 1).alias("is_last"),
+    )
+    rp.patch_words(words, survivors, removed).write.mode("overwrite").parquet(f"{out_dir}/words")
+    return survivors
 
 
 def removed_utterances(spark: SparkSession, data_dir: str) -> DataFrame:

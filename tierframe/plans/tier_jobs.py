@@ -13,6 +13,7 @@ from tierframe.functions.text import first_token, normalize, token_count
 from tierframe.operators import overlaps as ov
 from tierframe.operators import tiers as tr
 from tierframe.operators.canonical import aligner_words, asr_utterances, tier_rows
+from tierframe.session import new_state_dir
 from tierframe.tables import read_table
 
 
@@ -135,9 +136,12 @@ def split_by_label_grid(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     )
 
 
-def split_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One utterance tier per language label, paired by position."""
-    return split_by_label_grid(spark, data_dir)[1]
+def split_by_label(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One utterance tier per language label, paired by position; all tiers,
+    empty ones included, are written as a table."""
+    tiers, intervals = split_by_label_grid(spark, data_dir)
+    tiers.write.mode("overwrite").parquet(f"{out_dir or new_state_dir(spark, 'split_by_label')}/tiers")
+    return intervals
 
 
 CONCAT_TRANSCRIPT_SQL = """

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierframe.session import ship_package
+from tierframe.session import cut_lineage, new_state_dir, ship_package
 
 SUMMARY_SCHEMA = "relative_path string, n_lines long, n_bytes long"
 MANIFEST_DIR = "_manifest"
@@ -92,6 +92,19 @@ def write_lines(
     return lines.sparkSession.read.parquet(manifest)
 
 
+def save_lines(lines: DataFrame, out_dir: str | None, job: str) -> DataFrame:
+    """Write ``lines`` as files under ``out_dir``, by default a new folder for
+    ``job`` under the shared state folder, and return them."""
+    lines = cut_lineage(lines)
+    write_lines(lines, out_dir or new_state_dir(lines.sparkSession, job))
+    return lines
+
+
+def save_report(rows: DataFrame, out_dir: str, name: str) -> None:
+    """Write what a job left out or could not use as a table beside its output."""
+    rows.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/_reports/{name}")
+
+
 def write_contents(files: DataFrame, out_dir: str) -> DataFrame:
     """Write ``(relative_path, content)`` rows, one whole file each, without a
     trailing newline."""

@@ -26,6 +26,12 @@ def _fields(record):
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
 
 
+def _unquoted(field):
+    """The text of a field: quotes removed and halved; NULL if it is bare and empty."""
+    inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).when(field != "", field)
+
+
 def read_coding_csv(files: DataFrame) -> DataFrame:
     """Cells of CSV coding sheets: ``project_id`` (the file stem),
     ``column_name``, ``ordinal``, ``onset_ms``, ``offset_ms`` and ``codes``
@@ -35,7 +41,7 @@ def read_coding_csv(files: DataFrame) -> DataFrame:
         F.regexp_extract_all(utf8_text(), F.lit(RECORD_PATTERN), 0).alias("R"),
     )
     header = csv.select("project_id", F.posexplode(_fields(F.get(F.col("R"), 0))).alias("i", "field"))
-    header = header.select(
+    header = header.withColumn("field", _unquoted(F.col("field"))).select(
         "project_id",
         "i",
         F.substring_index("field", ".", 1).alias("column_name"),
@@ -44,11 +50,7 @@ def read_coding_csv(files: DataFrame) -> DataFrame:
     body = csv.select(
         "project_id", F.posexplode(F.slice("R", 2, F.greatest(F.size("R") - 1, F.lit(0)))).alias("row", "record")
     ).select("project_id", "row", F.posexplode(_fields(F.col("record"))).alias("i", "raw"))
-    quoted = F.col("raw").startswith('"')
-    value = F.when(quoted, F.replace(F.expr("substring(raw, 2, length(raw) - 2)"), F.lit('""'), F.lit('"'))).when(
-        F.col("raw") != "", F.col("raw")
-    )
-    cells = body.withColumn("value", value).join(header, ["project_id", "i"])
+    cells = body.withColumn("value", _unquoted(F.col("raw"))).join(header, ["project_id", "i"])
     fixed = F.col("part").isin("ordinal", "onset", "offset")
     per_cell = cells.groupBy("project_id", "row", "column_name").agg(
         F.max(F.when(F.col("part") == "ordinal", F.col("value"))).alias("_ordinal"),
