@@ -19,6 +19,10 @@ TABLES = (
     "coding_cells",
     "vocabulary",
     "raw_files",
+    "session_ages",
+    "speaker_roles",
+    "text_corrections",
+    "annotator_files",
 )
 
 

@@ -128,3 +128,23 @@ def test_neural_aligner_tiers(spark, sf001):
     seqs = rows.groupBy("recording_id", "tier_idx").agg(F.min("seq").alias("a"), F.max("seq").alias("b"),
                                                         F.count("*").alias("n")).collect()
     assert all(r.a == 0 and r.b == r.n - 1 for r in seqs)
+
+
+def test_exported_grids_hold_or_report_every_interval(spark, sf001, scratch_dir):
+    from tierframe.sources.files import scan_files
+    from tierframe.sources.textgrid import read_textgrid_files
+
+    grid = jobs.export_aligned_textgrids(spark, sf001, out_dir=scratch_dir)
+    reported = spark.read.parquet(f"{scratch_dir}/_reports/not_held").select("recording_id", "tier_idx", "start_us", "end_us", "text")
+    removed = spark.read.parquet(f"{scratch_dir}/_reports/removed")
+    tiers, back, failed = read_textgrid_files(scan_files(spark, scratch_dir, glob="*.TextGrid"))
+    assert failed.count() == 0
+    assert {tuple(r) for r in tiers.select("tier_idx", "tier").distinct().collect()} == set(enumerate(jobs.GRID_TIERS))
+    held = back.where("text <> ''").select("recording_id", "tier_idx", "start_us", "end_us", "text")
+    everything = grid.where("text <> ''").select(*held.columns)
+    assert sorted(map(tuple, held.unionByName(reported.where("text <> ''")).collect())) == sorted(map(tuple, everything.collect()))
+    utterances = grid.groupBy("tier_idx").count().collect()
+    sizes = {r.tier_idx: r["count"] for r in utterances}
+    assert sizes[0] == sizes[2] == sizes[1] - removed.count()
+    words = spark.read.parquet(f"{sf001}/aligned_words.parquet").where("source <> 'nfa' and text not in ('', 'sil')")
+    assert sizes[3] == words.select("word_id").distinct().count()

@@ -18,6 +18,10 @@ CORPUS_TABLES = (
     "coding_cells",
     "vocabulary",
     "raw_files",
+    "session_ages",
+    "speaker_roles",
+    "text_corrections",
+    "annotator_files",
 )
 
 
