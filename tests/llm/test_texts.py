@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 import pytest
@@ -132,9 +133,9 @@ TURNS = [
 
 
 def test_chat_round_trip(spark):
-    import hashlib
+    def sha(text):
+        return hashlib.sha256(text.encode()).hexdigest()
 
-    sha = lambda s: hashlib.sha256(s.encode()).hexdigest()
     turns = spark.createDataFrame(TURNS, "conv_id bigint, turn int, role string, text string")
     formatted = format_conversations(turns)
     got = {r.conv_id: r for r in read_back(formatted).collect()}
