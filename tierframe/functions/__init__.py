@@ -1,45 +1 @@
-"""Column expressions shared by the operators."""
-
-from tierframe.functions.paths import (
-    file_name,
-    kind_of,
-    participant_of,
-    recording_from_stem,
-    stem,
-)
-from tierframe.functions.text import (
-    first_token,
-    has_spanish_marker,
-    normalize,
-    quote_field,
-    strip_speaker_prefix,
-    strip_voice_tags,
-    token_count,
-    tokens,
-)
-from tierframe.functions.time import (
-    seconds_to_us,
-    text_seconds_to_us,
-    timecode_to_us,
-    us_to_seconds_text,
-)
-
-__all__ = [
-    "file_name",
-    "first_token",
-    "has_spanish_marker",
-    "kind_of",
-    "normalize",
-    "participant_of",
-    "quote_field",
-    "recording_from_stem",
-    "seconds_to_us",
-    "stem",
-    "strip_speaker_prefix",
-    "strip_voice_tags",
-    "text_seconds_to_us",
-    "timecode_to_us",
-    "token_count",
-    "tokens",
-    "us_to_seconds_text",
-]
+"""Column expressions: times, text and paths."""
