@@ -19,7 +19,6 @@ import os
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from tierframe.llm.arrow_text import NOT_SPACE, add_columns, words
