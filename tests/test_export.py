@@ -6,7 +6,6 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, duckdb_rows
 from tierframe.plans import export_jobs as jobs
