@@ -18,8 +18,9 @@ from pyspark.sql.types import StructType
 
 from tierframe.session import ship_package
 
-SLICE_BYTES = 4 << 20
-SLICE_ROWS = 2048
+#: Temporary arrays take up to about 50 bytes per byte of a slice.
+SLICE_BYTES = 1 << 20
+SLICE_ROWS = 1024
 
 _BYTES = np.arange(256)
 #: A-Z become a-z, every other byte stays as it is.
@@ -118,6 +119,7 @@ def add_columns(
     new: str,
     compute: Callable[[pa.Array], Sequence[pa.Array]],
     keep: Sequence[str] | None = None,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add the columns ``new`` (a DDL string) that ``compute`` makes from slices
     of column ``text``.
@@ -133,7 +135,7 @@ def add_columns(
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             column = batch.column(batch.schema.get_field_index(text))
-            for start, stop in slices(column):
+            for start, stop in slices(column, slice_bytes):
                 made = compute(column.slice(start, stop - start))
                 rows = batch.slice(start, stop - start)
                 arrays = [rows.column(rows.schema.get_field_index(c)) for c in kept]

@@ -47,6 +47,8 @@ LEARNING_RATE = 0.1
 #: Keeps the first steps of rare classes small; gradients are sums over a batch.
 FIRST_SQUARES = 17.0
 ROUNDS = 1
+#: Looking up words prepares the common words once per slice, so slices are larger here.
+SLICE_BYTES = 4 << 20
 SMOOTHING = 0.1
 _BLOBS_TO_DRIVER = 8
 
@@ -176,7 +178,7 @@ def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             column = batch.column(0)
-            parts = [words(column.slice(a, b - a), NOT_SPACE).strings() for a, b in slices(column)]
+            parts = [words(column.slice(a, b - a), NOT_SPACE).strings() for a, b in slices(column, SLICE_BYTES)]
             counted = pa.chunked_array([*parts, pa.array([END] * len(column), pa.string())]).value_counts()
             yield pa.RecordBatch.from_arrays([counted.field(0), counted.field(1)], names=["word", "count"])
 
@@ -250,7 +252,7 @@ def train_model(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", rou
             own = LogBilinearModel(initial.value.copy(), len(noise))
             rng, squares, tokens = np.random.default_rng(1), np.full_like(own.parameters, FIRST_SQUARES), 0
             for batch in batches:
-                for start, stop in slices(batch.column(0)):
+                for start, stop in slices(batch.column(0), SLICE_BYTES):
                     found = words(batch.column(0).slice(start, stop - start), NOT_SPACE)
                     seen = contexts(words_of.value.classify(found)[1], found.bounds, words_of.value.end)
                     order = rng.permutation(len(seen[0]))
@@ -320,7 +322,7 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
 
     new = "n_tokens bigint, n_common bigint, base_part double, score_part double, rare array<string>"
     keyed = rows.withColumn("text_key", F.xxhash64("text"))
-    parts = add_columns(keyed, "text", new, compute, keep=["doc_id", "in_training", "text_key"])
+    parts = add_columns(keyed, "text", new, compute, keep=["doc_id", "in_training", "text_key"], slice_bytes=SLICE_BYTES)
     # Each text's own sums go with its first rare word, so one pass gives both.
     spread = parts.select("*", F.posexplode_outer("rare").alias("at", "word")).drop("rare")
     first = F.coalesce(F.col("at"), F.lit(0)) == 0
