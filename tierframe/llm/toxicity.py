@@ -12,12 +12,15 @@ all documents in Arrow batches.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierframe.llm.arrow_text import ALPHANUMERIC, add_columns, lists, text_bytes, words
+from tierframe.llm.arrow_text import ALPHANUMERIC, add_columns, lists, map_batches, slices, text_bytes, words
+from tierframe.session import cut_lineage
 from tierframe.tables import read_table
 
 FEATURES = 1 << 22
@@ -83,45 +86,37 @@ class SentenceModel:
         self.weights, self.bias = weights, bias
 
     @classmethod
-    def fit(cls, features: np.ndarray, first: np.ndarray, bounds: np.ndarray, toxic: np.ndarray, steps: int = STEPS) -> SentenceModel:
+    def fit(
+        cls, useful: np.ndarray, words: np.ndarray, sizes: np.ndarray, bounds: np.ndarray, toxic: np.ndarray, steps: int = STEPS
+    ) -> SentenceModel:
         """Maximise the labels' likelihood by proximal Adam steps.
 
-        Only features that are in two toxic texts at least, and twice as often in
-        toxic texts as in all, can speak for toxicity; none can speak against it, so
-        kind words never excuse a sentence.  A small L1 penalty clears features that
-        the labels don't need.
+        ``words`` are places in ``useful``, the features that may speak for
+        toxicity, sentence by sentence; ``sizes`` tells how many each sentence has
+        and ``bounds`` where each text's sentences start.  No feature can speak
+        against toxicity, so kind words never excuse a sentence.  A small L1 penalty
+        clears features that the labels don't need.
         """
         weights, bias = np.zeros(FEATURES, np.float32), NEUTRAL
-        if not toxic.any() or toxic.all() or not len(first):
+        if not toxic.any() or toxic.all() or not len(words):
             return cls(weights, -bias if len(toxic) and toxic.all() else bias)
-        ends = np.append(first, len(features))[bounds]
-        seen, seen_toxic = np.zeros(FEATURES, np.int32), np.zeros(FEATURES, np.int32)
-        for text in range(len(toxic)):
-            own = np.unique(features[ends[text] : ends[text + 1]])
-            seen[own] += 1
-            if toxic[text]:
-                seen_toxic[own] += 1
-        useful = (seen_toxic > 1) & (seen_toxic > 2 * toxic.mean() * seen)
-        useful[0] = False
-        at = np.flatnonzero(useful[features])
-        sentence = np.searchsorted(first, at, side="right") - 1
-        used, word = np.unique(features[at], return_inverse=True)
-        w, mean, square = (np.zeros(len(used) + 1) for _ in range(3))
+        sentence = np.repeat(np.arange(len(sizes)), sizes)
+        evident = np.ones(len(sizes), bool)
+        w, mean, square = (np.zeros(len(useful) + 1) for _ in range(3))
         w[-1] = bias
         doc = np.repeat(np.arange(len(toxic)), np.diff(bounds))
-        evident = np.bincount(sentence, minlength=len(first)) > 0
         penalty = 0.05 / len(toxic)
         for step in range(1, steps + 1):
-            logits = w[-1] + np.bincount(sentence, w[word], minlength=len(first))
-            p = evident / (1 + np.exp(-np.clip(logits, -30, 30)))
+            logits = w[-1] + np.bincount(sentence, w[words], minlength=len(sizes))
+            p = 1 / (1 + np.exp(-np.clip(logits, -30, 30)))
             chance = np.clip(noisy_or(logits, evident, bounds, w[-1]), 1e-9, 1)
             pull = np.where(toxic, (1 - chance) / chance, -1.0)[doc] * p
-            gradient = np.append(np.bincount(word, pull[sentence], minlength=len(used)), pull.sum()) / len(toxic)
+            gradient = np.append(np.bincount(words, pull[sentence], minlength=len(useful)), pull.sum()) / len(toxic)
             gradient[:-1] -= penalty
             mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
             w += 0.2 * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
             w[:-1], w[-1] = np.maximum(w[:-1], 0), min(w[-1], NEUTRAL)
-        weights[used] = w[:-1]
+        weights[useful] = w[:-1]
         return cls(weights, float(w[-1]))
 
     def logits(self, features: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -130,27 +125,58 @@ class SentenceModel:
         return self.bias + evidence, evidence > 0
 
 
+def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts, and in how many toxic ones, each feature of a slice is."""
+    for batch in batches:
+        texts, toxic = batch.column(0), batch.column(1).to_numpy() > 0
+        for start, stop in slices(texts):
+            features, first, bounds, _ = word_features(texts.slice(start, stop - start))
+            ends = np.append(first, len(features))[bounds]
+            text = np.repeat(np.arange(stop - start), np.diff(ends))
+            once = np.unique(text * FEATURES + features)
+            found, place, seen = np.unique(once % FEATURES, return_inverse=True, return_counts=True)
+            seen_toxic = np.bincount(place, toxic[start:stop][once // FEATURES], minlength=len(found)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (found, seen, seen_toxic)], names=["feature", "seen", "seen_toxic"])
+
+
+def useful_features(sample: DataFrame) -> np.ndarray:
+    """Features of ``sample`` (a text and its label, 0 or 1) that may speak for
+    toxicity, in order: those in two toxic texts at least, and twice as often in
+    toxic texts as in all."""
+    share = sample.agg(F.avg(sample.columns[1])).first()[0] or 0.0
+    counts = map_batches(sample, _count_features, "feature bigint, seen bigint, seen_toxic bigint")
+    totals = counts.groupBy("feature").agg(F.sum("seen").alias("seen"), F.sum("seen_toxic").alias("seen_toxic"))
+    telling = (F.col("seen_toxic") > 1) & (F.col("seen_toxic") > 2 * share * F.col("seen")) & (F.col("feature") > 0)
+    return np.sort(totals.where(telling).select("feature").toArrow()["feature"].to_numpy())
+
+
 def fit_toxicity(labelled: DataFrame, doc_id: str, text: str, toxic: str, documents: int = TRAINING_DOCUMENTS) -> SentenceModel:
     """Fit on at most ``documents`` labelled texts, drawn by a hash of their ids.
 
-    Only feature numbers of these texts reach the driver.
+    Of these texts only the features that may speak for toxicity reach the driver.
     """
     drawn = labelled.where(F.col(toxic).isNotNull() & F.col(text).isNotNull()).select(doc_id).distinct()
     drawn = drawn.orderBy(F.xxhash64(doc_id), doc_id).limit(documents)
     sample = labelled.join(F.broadcast(drawn), doc_id, "left_semi").where(F.col(toxic).isNotNull())
+    sample = cut_lineage(sample.select(F.col(text).alias("text"), F.col(toxic).cast("int").alias("toxic")))
+    useful = useful_features(sample)
 
     def compute(texts: pa.Array) -> list[pa.Array]:
         features, first, bounds, _ = word_features(texts)
-        ends = np.append(first, len(features))
-        return [lists(features, ends[bounds]), lists(np.diff(ends).astype(np.int32), bounds)]
+        at = np.flatnonzero(np.isin(features, useful))
+        sentence, sizes = np.unique(np.searchsorted(first, at, side="right") - 1, return_counts=True)
+        ends = np.append(first, len(features))[bounds]
+        return [
+            lists(np.searchsorted(useful, features[at]).astype(np.int32), np.searchsorted(at, ends)),
+            lists(sizes.astype(np.int32), np.searchsorted(sentence, bounds)),
+        ]
 
-    rows = add_columns(sample, text, "features array<int>, sentences array<int>", compute, keep=[doc_id, toxic])
-    table = rows.select(F.col(toxic).cast("int").alias("toxic"), "features", "sentences").toArrow()
-    sizes = table["sentences"].combine_chunks()
-    lengths = sizes.flatten().to_numpy()
+    table = add_columns(sample, "text", "words array<int>, sizes array<int>", compute, keep=["toxic"]).toArrow()
+    sizes = table["sizes"].combine_chunks()
     return SentenceModel.fit(
-        table["features"].combine_chunks().flatten().to_numpy(),
-        (np.cumsum(lengths) - lengths).astype(np.int64),
+        useful,
+        table["words"].combine_chunks().flatten().to_numpy(),
+        sizes.flatten().to_numpy(),
         np.concatenate([[0], np.cumsum(sizes.value_lengths().to_numpy())]).astype(np.int64),
         table["toxic"].to_numpy() > 0,
     )
