@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tierframe.llm.chat_format import END, START, format_conversations, read_back
 from tierframe.llm.license_scan import scan_licenses
 from tierframe.llm.license_texts import BSD_CONDITIONS, BSD_DISCLAIMER, MIT
-from tierframe.llm.source_mixing import mix_sources, queue_documents, source_targets
+from tierframe.llm.source_mixing import mix_sources, queue_documents, source_targets, word_count
 from tierframe.llm.token_counts import count_tokens, read_pieces
 
 
@@ -91,6 +91,17 @@ def test_mix_is_in_order_and_cuts_texts(spark):
     assert mix_sources(docs.limit(0)).collect() == []
 
 
+def test_sources_without_words_or_weight_have_no_turns(spark):
+    rows = [(1, "full", "a b c"), (2, "full", "d"), (3, "blank", None), (4, "blank", " \n"), (5, "unweighted", "e f")]
+    docs = spark.createDataFrame(rows, "doc_id int, source string, text string")
+    sized = docs.withColumn("size", word_count(F.col("text")))
+    for weights, served in ((None, {"full", "unweighted"}), ({"full": 1, "blank": 1}, {"full"})):
+        queued = queue_documents(sized, weights=weights).collect()
+        assert len(queued) == len(rows) and {r.source for r in queued if r.turns} == served
+        assert {r.source for r in mix_sources(docs, weights=weights).collect()} == served
+    assert mix_sources(docs.where("source = 'blank'")).collect() == []
+
+
 def test_token_counts_equal_the_tokenizers_library(spark, sf001):
     from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 

@@ -136,7 +136,8 @@ def queue_documents(
     def turn(copy: Column) -> Column:
         start = F.col("_end") - F.col(size) + (copy - 1) * F.col("source_size")
         taken = F.least(F.col(size), F.round("target").cast("bigint") - start)
-        finish = F.least((start + taken) / F.col("target"), F.lit(1.0))
+        # A source without words or weight has the target 0 and no turns.
+        finish = F.least(F.try_divide(start + taken, F.col("target")), F.lit(1.0))
         return F.struct(copy.alias("copy"), taken.alias("taken"), finish.alias("finish_time"))
 
     turns = F.transform(F.sequence(F.lit(1), F.lit(max_repeats)), turn)
