@@ -76,6 +76,19 @@ def test_neighbours_recall(spark, sf001):
         assert all(got[q, v] == pytest.approx(s, abs=1e-12) for q, _, v, s in want if (q, v) in got)
 
 
+def test_long_vectors_leave_other_neighbours_exact(spark):
+    rng = np.random.default_rng(3)
+    matrix = rng.normal(size=(2000, 12))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    matrix[7] *= 1e12
+    matrix[40] *= 1e12
+    rows = [(i, v.tolist()) for i, v in enumerate(matrix)]
+    want = {(q, v) for q, _, v, _ in brute_force(rows, 20)}
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    got = {(r.query_id, r.vec_id) for r in nearest_vectors(table, F.col("vec_id") % 20 == 0).collect()}
+    assert len(got) == len(want) and len(got & want) >= 0.97 * len(want)
+
+
 def test_neighbours_of_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, 0.0]), (1, [0.0, 0.0]), (2, None), (3, [1.0, nan]), (4, [inf, 1.0]), (5, [1.0, None]), (6, [2.0, 0.0])]

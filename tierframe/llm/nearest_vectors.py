@@ -9,7 +9,8 @@ probability ``confidence``, the search stops.  A true neighbour is then missed w
 probability of at most one minus ``confidence``.
 
 The largest inner product is the smallest distance after one more component is
-added to the rows, which makes all of them equally long.
+added to the rows, which makes all of them equally long.  Rows are searched in bands
+of similar length, so that this component never outweighs the others.
 
 Rows and queries are dealt into blocks; each pair of blocks is one task with a tree
 of its own, and the best of all blocks are merged per query.
@@ -18,6 +19,7 @@ of its own, and the best of all blocks are merged per query.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -61,11 +63,22 @@ def kd_leaves(points: np.ndarray, leaf: int = LEAF) -> list[np.ndarray]:
     return leaves
 
 
+def length_bands(rows: np.ndarray) -> Iterator[np.ndarray]:
+    """Numbers of the rows, longest first, in bands within which no vector is more
+    than twice as long as another."""
+    lengths, left = np.linalg.norm(rows, axis=1), np.arange(len(rows))
+    while len(left):
+        near = lengths[left] >= lengths[left].max() / 2
+        yield left[near]
+        left = left[~near]
+
+
 def search_block(
     queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, row_ids: np.ndarray, k: int, confidence: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """The ``k`` rows with the largest inner product found for each query:
-    their ids (-1: none) and products, best first, ties by id."""
+    their ids (-1: none) and products, best first, ties by id.  The rows are a band
+    of similar lengths."""
     lengths = np.einsum("ij,ij->i", rows, rows)
     longest = lengths.max()
     rng = np.random.default_rng(rows.shape[1])
@@ -81,16 +94,18 @@ def search_block(
     order = np.argsort(bounds, axis=1, kind="stable")
     bounds = np.take_along_axis(bounds, order, axis=1)
     limit = chi_square_limit(confidence, PROJECTIONS)
-    reach = np.einsum("ij,ij->i", queries, queries) + longest
+    asked = np.einsum("ij,ij->i", queries, queries)
+    reach = asked + longest
     # Products are compared in steps far above their rounding, so equal vectors tie.
-    grain = max(reach.max(initial=0), 1e-300) * 2.0**-44
+    # Each query has its own step, in proportion to its length and that of the rows.
+    grain = np.maximum(np.sqrt(asked) * np.sqrt(longest), 1e-300) * 2.0**-43
     best = np.full((len(queries), k), -np.inf)
     places_of = np.full((len(queries), k), len(rows))
     names_of = np.append(row_ids, np.iinfo(np.int64).max)
     active = np.arange(len(queries))
     for step in range(len(leaves)):
         # The squared distance that belongs to the k-th product; endless while there are fewer than k.
-        distance = np.maximum(reach[active] - 2 * grain * best[active, -1], 0)
+        distance = np.maximum(reach[active] - 2 * grain[active] * best[active, -1], 0)
         same_as_last = bounds[active, step] <= (bounds[active, step - 1] * (1 + 1e-9) if step else 0)
         active = active[(bounds[active, step] <= limit * distance) | same_as_last]
         if not len(active):
@@ -100,7 +115,7 @@ def search_block(
         starts = np.flatnonzero(np.diff(chosen[by_leaf], prepend=-1))
         for group in np.split(active[by_leaf], starts[1:]):
             inside = leaves[order[group[0], step]]
-            products = np.rint(queries[group] @ rows[inside].T / grain)
+            products = np.rint(queries[group] @ rows[inside].T / grain[group, None])
             products[query_ids[group, None] == row_ids[inside]] = -np.inf
             improves = products.max(axis=1) >= best[group, -1]
             group, products = group[improves], products[improves]
@@ -164,7 +179,9 @@ def nearest_vectors(
         if asks.all() or not asks.any():
             found, best = np.empty((0, k), np.int64), np.empty((0, k))
         else:
-            found, best = search_block(matrix[asks], names[asks], matrix[~asks], names[~asks], k, confidence)
+            rows, row_names = matrix[~asks], names[~asks]
+            bands = [search_block(matrix[asks], names[asks], rows[b], row_names[b], k, confidence) for b in length_bands(rows)]
+            found, best = (np.concatenate(part, axis=1) for part in zip(*bands))
         hit = found >= 0
         owner = np.broadcast_to(names[asks][: len(found), None], found.shape)
         return pa.table({"query_id": owner[hit], "vec_id": found[hit], "score": best[hit]})
