@@ -91,6 +91,13 @@ def test_mix_is_in_order_and_cuts_texts(spark):
     assert mix_sources(docs.limit(0)).collect() == []
 
 
+def test_cut_texts_keep_their_layout(spark):
+    text = "\n\tone  two\n\n  three\tfour five \n"
+    docs = spark.createDataFrame([(1, "a", text)], "doc_id int, source string, text string")
+    for budget, kept in ((1, "\n\tone"), (3, "\n\tone  two\n\n  three"), (5, text)):
+        assert [(r.taken, r.text) for r in mix_sources(docs, budget=budget).collect()] == [(budget, kept)]
+
+
 def test_sources_without_words_or_weight_have_no_turns(spark):
     rows = [(1, "full", "a b c"), (2, "full", "d"), (3, "blank", None), (4, "blank", " \n"), (5, "unweighted", "e f")]
     docs = spark.createDataFrame(rows, "doc_id int, source string, text string")

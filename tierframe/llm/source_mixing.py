@@ -155,12 +155,13 @@ def mix_sources(docs: DataFrame, text: str = "text", **options) -> DataFrame:
 
     Adds ``copy``, ``taken`` and ``finish_time`` to the columns of ``docs``
     (replacing columns with these names); the text of a copy that is taken in
-    part is cut after its last taken word.  ``options`` are those of
+    part is cut after its last taken word and keeps its layout.  ``options`` are those of
     ``queue_documents``, whose rules for odd rows hold.
     """
     rows = docs.drop("copy", "taken", "finish_time").withColumn("_size", word_count(F.col(text)))
     queued = queue_documents(rows, size="_size", **options).withColumn("_turn", F.explode("turns"))
-    part = F.array_join(F.slice(F.split(F.ltrim(F.col(text)), r"[\x20\x09-\x0D]+"), F.lit(1), F.col("_turn.taken")), " ")
+    spaced_words = F.regexp_extract_all(F.col(text), F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
+    part = F.array_join(F.slice(spaced_words, F.lit(1), F.col("_turn.taken")), "")
     return (
         queued.withColumn(text, F.when(F.col("_turn.taken") < F.col("_size"), part).otherwise(F.col(text)))
         .select(*rows.columns, "_turn.*")
