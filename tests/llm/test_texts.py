@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import hashlib
 import os
+import textwrap
 
 import pytest
 from pyspark.sql import functions as F
 
 from tierframe.llm.chat_format import END, START, format_conversations, read_back
 from tierframe.llm.license_scan import scan_licenses
-from tierframe.llm.license_texts import BSD_CONDITIONS, BSD_DISCLAIMER, MIT
+from tierframe.llm.license_texts import BSD_CONDITIONS, BSD_DISCLAIMER, KNOWN_LICENSES, MIT
 from tierframe.llm.source_mixing import mix_sources, queue_documents, source_targets, word_count
 from tierframe.llm.token_counts import count_tokens, read_pieces
 
@@ -39,6 +40,17 @@ def test_licenses(spark):
     ]
 
 
+def test_licenses_wrapped_at_any_width(spark):
+    rows = []
+    for name, text in KNOWN_LICENSES:
+        for width in range(20, 101, 4):
+            wrapped = "\n\n".join(textwrap.fill(part, width, break_long_words=False) for part in text.split("\n\n"))
+            for notice in ("", "Copyright 2020 Made Up\n\n", "Copyright (c) The Made Up Authors\n(c) 2021 Somebody\n\n", "Copyright Somebody\n"):
+                rows.append((name, width, notice + wrapped))
+    docs = spark.createDataFrame(rows, "name string, doc_id int, text string").withColumn("doc_id", F.struct("name", "doc_id"))
+    assert [r for r in scan_licenses(docs).collect() if r.license != r.doc_id.name] == []
+
+
 def fill(sizes, weights, total, repeats=3):
     """Share out round by round: whoever is over its limit leaves with it."""
     targets, open_ = {}, set(sizes)

@@ -19,7 +19,16 @@ from pyspark.sql import functions as F
 from tierframe.llm.license_texts import KNOWN_LICENSES
 from tierframe.tables import read_table
 
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\n]*(?:copyright|\(c\)|©|all rights reserved)[^\n]*$"
+#: What follows "copyright" where a line of licence wording happens to start with it.
+WORDING = (
+    r"holders?|owners?|ownership|notices?|licen[cs]es?|laws?|interests?|permissions?|statements?|disclaimers?"
+    r"|doctrines?|treat(?:y|ies)|resulting|and|or|of|on|in|is|are|if|the(?=\s*$|\s+(?:software|library|program)\b)"
+)
+#: A copyright notice; "(c)" alone needs a year, as it also numbers clauses.
+COPYRIGHT_LINE = (
+    r"(?m)^[^\p{L}\n]*(?:copyright(?![\p{L}.,;\"]|[^\p{L}\p{N}\n]*(?:$|(?:" + WORDING + r")(?!\p{L})))"
+    r"|copyright,?[^\p{L}\n]*\d{4}|\(c\)[^\n]*\b(?:19|20)\d\d\b|©|all rights reserved)[^\n]*$"
+)
 
 #: What known licence texts speak of; a line without any of it can't be a notice.
 NOTICE_WORDS = r"(?i)licen[cs]e|permi[st]|software|warrant|redistribut"
