@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import textwrap
 
 import pytest
@@ -51,6 +52,28 @@ def test_licenses_wrapped_at_any_width(spark):
     assert [r for r in scan_licenses(docs).collect() if r.license != r.doc_id.name] == []
 
 
+LONG_LICENSES = {
+    "Apache-2.0": "Apache-2.0", "GPL-1": "GPL-1.0-only", "GPL-2": "GPL-2.0-only", "GPL-3": "GPL-3.0-only",
+    "LGPL-2": "LGPL-2.0-only", "LGPL-2.1": "LGPL-2.1-only", "LGPL-3": "LGPL-3.0-only", "MPL-1.1": "MPL-1.1",
+    "MPL-2.0": "MPL-2.0", "GFDL-1.2": "GFDL-1.2-only", "GFDL-1.3": "GFDL-1.3-only", "CC0-1.0": "CC0-1.0",
+}
+
+
+@pytest.mark.skipif(not os.path.isdir("/usr/share/common-licenses"), reason="needs the system's licence texts")
+def test_long_licenses(spark):
+    rows = []
+    for file, name in LONG_LICENSES.items():
+        with open(os.path.join("/usr/share/common-licenses", file), encoding="utf-8") as opened:
+            text = opened.read()
+        narrow = "\n".join(line if "Copyright (" in line else textwrap.fill(line, 50) for line in text.split("\n"))
+        moved = re.sub(r"51 Franklin St(reet)?, Fifth Floor,(\s+)Boston, MA(\s+)02110-1301", r"59 Temple Place, Suite 330,\2Boston, MA\g<3>02111-1307", text)
+        terms = text.partition("END OF TERMS AND CONDITIONS")[0]
+        rows += [(name, part) for part in (text, narrow, moved, terms)] + [(None, text + "\nand more")]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id int, name string, text string")
+    got = {r.doc_id: r.license for r in scan_licenses(docs).collect()}
+    assert [got[i] for i in range(len(rows))] == [name for name, _ in rows]
+
+
 def fill(sizes, weights, total, repeats=3):
     """Share out round by round: whoever is over its limit leaves with it."""
     targets, open_ = {}, set(sizes)

@@ -16,7 +16,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierframe.llm.license_texts import KNOWN_LICENSES
+from tierframe.llm.license_texts import KNOWN_LICENSES, LICENSE_DIGESTS
 from tierframe.tables import read_table
 
 #: What follows "copyright" where a line of licence wording happens to start with it.
@@ -48,6 +48,10 @@ EQUIVALENT_SPELLINGS = (
     ("copyright owners", "copyright holders"),
     ("per cent", "percent"),
     ("https", "http"),
+    # The Free Software Foundation's licences state its address, which has changed.
+    ("51 franklin st", "51 franklin street"),
+    ("59 temple place suite 330 boston ma 02111 1307 usa", "51 franklin street fifth floor boston ma 02110 1301 usa"),
+    ("675 mass ave cambridge ma 02139 usa", "51 franklin street fifth floor boston ma 02110 1301 usa"),
 )
 
 
@@ -65,6 +69,7 @@ def scan_licenses(
     doc_id: str = "doc_id",
     text: str = "text",
     licenses: Sequence[tuple[str, str]] = KNOWN_LICENSES,
+    whole_digests: Sequence[tuple[str, str]] = LICENSE_DIGESTS,
 ) -> DataFrame:
     """Licences of each document: ``doc_id``, ``digest`` (of its canonical text),
     ``license`` (of the document as a whole, null if it is no known licence) and
@@ -72,11 +77,14 @@ def scan_licenses(
 
     A null or blank text and one of copyright lines alone have no digest and no
     licence.  Repeated rows are looked up each.  ``licenses`` lists pairs of name
-    and text; its digests, a few bytes each, are broadcast.
+    and text, ``whole_digests`` pairs of name and digest for texts that only whole
+    documents have; all digests, a few bytes each, are broadcast.
     """
     known = docs.sparkSession.createDataFrame(list(licenses), "license string, text string")
     known = known.select(F.sha2(canonical_text(F.col("text")), 256).alias("digest"), "license").dropDuplicates(["digest"])
     by_digest = F.create_map(*chain.from_iterable((F.lit(d), F.lit(name)) for d, name in known.collect()))
+    long_texts = docs.sparkSession.createDataFrame(list(whole_digests), "license string, digest string")
+    known = known.unionByName(long_texts).dropDuplicates(["digest"])
     lines = F.filter(F.split(text, r"\n"), lambda line: line.rlike(NOTICE_WORDS))
     found = F.transform(lines, lambda line: F.try_element_at(by_digest, F.sha2(canonical_text(line), 256)))
     notices = F.array_sort(F.array_distinct(F.array_compact(found)))
