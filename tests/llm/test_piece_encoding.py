@@ -53,25 +53,30 @@ def with_rules(model: bytes, rules: str | None, prefix: bool, trim: bool, suffix
 def test_ids_and_spans_are_the_librarys(model, changes):
     encoder = PieceEncoder(with_rules(model, *changes))
     dice = random.Random(3)
-    for _ in range(2000):
-        text = "".join(dice.choices(ALPHABET, k=dice.randrange(14)))
-        ids, spans = encoder.encode(text)
+    texts = ["".join(dice.choices(ALPHABET, k=dice.randrange(14))) for _ in range(2000)]
+    all_ids, all_starts, bounds = encoder.encode(texts)
+    for text, start, end in zip(texts, bounds, bounds[1:]):
+        ids, starts = all_ids[start:end].tolist(), all_starts[start:end].tolist()
         pieces = encoder.library.encode(text, return_type="proto").pieces
-        assert ids.tolist() == [piece.id for piece in pieces] + [encoder.library.eos_id()], text
-        assert spans.tolist()[:-1] == [[piece.begin, piece.end] for piece in pieces], text
-        assert spans[-1, 0] == spans[-1, 1]
+        assert ids == [piece.id for piece in pieces] + [encoder.library.eos_id()], text
+        assert list(zip(starts, starts[1:])) == [(piece.begin, piece.end) for piece in pieces], text
 
 
-def test_long_texts_are_split_at_word_starts(model, monkeypatch):
+def test_few_words_are_remembered(model, monkeypatch):
+    """Neither forgetting words nor models whose pieces span words change the result."""
     encoder = PieceEncoder(model)
     dice = random.Random(5)
-    text = "".join(dice.choices(ALPHABET + "    ", k=20_000)) + "x" * 5000
-    whole, whole_spans = encoder.encode(text)
-    monkeypatch.setattr(piece_encoding, "PART_CHARS", 7)
-    parts, spans = encoder.encode(text)
-    assert len(encoder._parts(encoder.normalise(text)[0])) > 500
-    assert parts.tolist() == whole.tolist() == encoder.library.encode(text, add_eos=True)
-    assert np.array_equal(spans, whole_spans)
+    texts = ["".join(dice.choices(ALPHABET + "    ", k=2000)) + "x" * 500 for _ in range(5)]
+    ids, starts, bounds = encoder.encode(texts)
+    assert ids.tolist() == [i for text in texts for i in encoder.library.encode(text, add_eos=True)]
+    assert encoder.kept > 1000
+    monkeypatch.setattr(piece_encoding, "MOST_KEPT", 100)
+    monkeypatch.setattr(piece_encoding, "LONGEST_KEPT", 3)
+    again = [encoder.encode([text]) for text in texts]
+    assert np.array_equal(np.concatenate([found[0] for found in again]), ids) and encoder.kept < 1000
+    encoder.cut_at_words = False
+    whole = encoder.encode(texts)
+    assert all(np.array_equal(a, b) for a, b in zip(whole, (ids, starts, bounds)))
 
 
 def test_odd_rows(spark, model):
@@ -82,10 +87,10 @@ def test_odd_rows(spark, model):
     assert sorted((str(r.doc_id), r.token_ids, r.decoded) for r in got) == sorted(
         (str(i), library.encode(text or "", add_eos=True), (text or "").replace("▁", " ")) for i, text, _ in rows
     )
-    spans = next(r.token_spans for r in got if r.doc_id == 3)
-    assert b"".join("  é 中 \n".encode()[s.start : s.end] for s in spans) == "  é 中 \n".encode()
+    # The sign in front goes with the first space, the second space with the letter.
+    assert next(r.token_starts for r in got if r.doc_id == 3) == [0, 1, 4, 5, 8, 9, 10]
     none = encode_texts(docs.where("false"), model, keep=["doc_id"])
-    assert none.columns == ["doc_id", "token_ids", "token_spans"] and decode_tokens(none, model).collect() == []
+    assert none.columns == ["doc_id", "token_ids", "token_starts"] and decode_tokens(none, model).collect() == []
 
 
 def test_documents(spark, sf0001, model):

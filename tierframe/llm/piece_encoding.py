@@ -7,14 +7,15 @@ normalisation is done apart from the splitting, so that it can record where ever
 byte it writes comes from.  The model, with its own normalisation switched off, splits
 the result; the length of each piece then leads back to the bytes of the original text.
 
-No piece of the usual models holds a word start after another character, so a long text
-is split in parts that begin at word starts, with the same result as in one go.
+No piece of the usual models holds a word start after another character.  A word is then
+split the same way wherever it stands, so each task splits its distinct words once.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -30,10 +31,11 @@ from tierframe.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
 WORD_START = "▁"
-#: Characters of a text that the model splits at a time, at least.
-PART_CHARS = 1 << 16
-#: Bytes of text, and tokens, that a task turns into Python objects at a time.
-SLICE_BYTES = 1 << 19
+#: A task remembers the pieces of words of up to so many characters, and forgets them
+#: all when they add up to more than the second number.
+LONGEST_KEPT = 64
+MOST_KEPT = 1 << 22
+#: Tokens that a task turns into Python objects at a time.
 SLICE_TOKENS = 1 << 18
 
 _USER_DEFINED = sentencepiece_model_pb2.ModelProto.SentencePiece.USER_DEFINED
@@ -81,9 +83,9 @@ class Normaliser:
             done = end
         return np.concatenate([*written, source[done:]]), np.concatenate([*origins, origin[done:]])
 
-    def __call__(self, text: str) -> tuple[str, np.ndarray]:
-        """The normalised text, and for each of its bytes and for its end the byte
-        of ``text`` that it comes from."""
+    def __call__(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The normalised text's bytes, and for each of them and for the end the byte of
+        ``text`` that it comes from."""
         data, origin = self._map(text)
         end = len(text.encode())
         blank = data == 32
@@ -106,7 +108,7 @@ class Normaliser:
             end, data, origin = origin[-len(sign)], data[: -len(sign)], origin[: -len(sign)]
         if signed and self.suffix:
             data, origin = np.append(data, sign), np.append(origin, [end] * len(sign))
-        return data.tobytes().decode(), np.append(origin, end).astype(np.int64)
+        return data, np.append(origin, end).astype(np.int32)
 
 
 class PieceEncoder:
@@ -127,60 +129,103 @@ class PieceEncoder:
         ids = range(len(self.library))
         self.widths = np.array([1 if self.library.is_byte(i) else len(self.library.id_to_piece(i).encode()) for i in ids])
         self.unknown = self.library.unk_id()
+        self.known: dict[str, bytes] = {}
+        self.kept = 0
 
     def __reduce__(self):
         return PieceEncoder, (self.definition,)
 
-    def _parts(self, text: str) -> list[str]:
-        """``text`` in parts of at least PART_CHARS that begin at word starts."""
-        parts, start = [], 0
-        while self.cut_at_words and len(text) - start > PART_CHARS:
-            cut = re.compile(f"(?<!{WORD_START}){WORD_START}").search(text, start + PART_CHARS)
-            if cut is None:
-                break
-            parts.append(text[start : cut.start()])
-            start = cut.start()
-        return [*parts, text[start:]]
-
-    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """Token ids of ``text`` with the end id last, and the start and end of each
-        token's bytes in ``text``."""
-        normal, origin = self.normalise(text)
-        ids, widths = [], []
-        for part in self._parts(normal):
-            found = np.array(self.splitter.encode(part, num_threads=1), np.int32)
-            ids.append(found)
-            if (found == self.unknown).any():
-                pieces = self.splitter.encode(part, out_type=str, num_threads=1)
-                widths.append([len(p.encode()) if i == self.unknown else self.widths[i] for i, p in zip(found, pieces)])
+    def _split(self, words: list[str]) -> list[bytes]:
+        """Ids and widths in bytes of each word's pieces, as pairs of 32-bit numbers."""
+        if self.kept > MOST_KEPT:
+            self.known.clear()
+            self.kept = 0
+        known = self.known
+        new = [word for word in words if word not in known]
+        found = self.splitter.encode(new, num_threads=1)
+        counts = [len(ids) for ids in found]
+        ids = np.fromiter(chain.from_iterable(found), np.int32, sum(counts))
+        widths = self.widths[ids]
+        if self.unknown in ids:
+            pieces = chain.from_iterable(self.splitter.encode(new, out_type=str, num_threads=1))
+            widths = np.where(ids == self.unknown, [len(piece.encode()) for piece in pieces], widths)
+        pairs = np.stack([ids, widths], axis=1).astype(np.int32).tobytes()
+        made, end = {}, 0
+        for word, count in zip(new, counts):
+            start, end = end, end + 8 * count
+            if len(word) > LONGEST_KEPT:
+                made[word] = pairs[start:end]
             else:
-                widths.append(self.widths[found])
-        bounds = np.concatenate([[0], np.cumsum(np.concatenate(widths))]).astype(np.int64)
-        marks = np.append(origin[bounds], origin[-1])
-        return np.append(np.concatenate(ids), np.int32(self.library.eos_id())), np.stack([marks[:-1], marks[1:]], axis=1)
+                known[word] = pairs[start:end]
+                self.kept += len(word)
+        return [known[word] if word in known else made[word] for word in words]
+
+    def _word_starts(self, data: np.ndarray, texts: np.ndarray) -> np.ndarray:
+        """Where the parts of normalised texts begin that can be split alone."""
+        if not self.cut_at_words:
+            return texts
+        first, second, third = WORD_START.encode()
+        signs = np.flatnonzero((data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third))
+        begins = np.zeros(len(data), bool)
+        begins[signs] = True
+        begins[signs[1:][np.diff(signs) == 3]] = False
+        begins[texts] = True
+        return np.flatnonzero(begins)
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Token ids of ``texts`` one after the other, each with the end id last; the
+        byte of its text at which each token starts, which is where the one before ends;
+        and where each text's tokens start (with the number of tokens last)."""
+        normal = [self.normalise(text) for text in texts]
+        data = np.concatenate([data for data, _ in normal])
+        origin = np.concatenate([origin for _, origin in normal])
+        bounds = np.concatenate([[0], np.cumsum([len(data) for data, _ in normal])])
+        starts = self._word_starts(data, bounds[:-1][np.diff(bounds) > 0])
+        offsets = np.append(starts, len(data)).astype(np.int32)
+        words = pa.Array.from_buffers(pa.string(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+        coded = words.dictionary_encode()
+        split = self._split(coded.dictionary.to_pylist())
+        sizes = np.array([len(pairs) // 8 for pairs in split], np.int64)
+        pairs = np.frombuffer(b"".join(split), np.int32).reshape(-1, 2)
+
+        # Lay the pieces of the words out in the order in which the words stand.
+        codes = coded.indices.to_numpy(zero_copy_only=False)
+        counts = sizes[codes]
+        ends = np.cumsum(counts)
+        shift = (np.cumsum(sizes) - sizes)[codes] - (ends - counts)
+        ids, widths = pairs[np.arange(counts.sum()) + np.repeat(shift, counts)].T
+        reach = np.cumsum(widths, dtype=np.int64)
+
+        # Each text has one more token, and one more origin, than its pieces and bytes.
+        tokens = np.searchsorted(reach, bounds, side="right")
+        number = np.repeat(np.arange(len(texts)), np.diff(tokens))
+        firsts = tokens + np.arange(len(texts) + 1)
+        place = np.arange(len(ids)) + number
+        all_ids = np.full(firsts[-1], self.library.eos_id(), np.int32)
+        starts = np.empty(firsts[-1], np.int32)
+        all_ids[place] = ids
+        starts[place] = origin[reach - widths + number]
+        starts[firsts[1:] - 1] = origin[bounds[1:] + np.arange(len(texts))]
+        return all_ids, starts, firsts
 
 
 def encode_texts(docs: DataFrame, model: bytes, text: str = "text", keep=None) -> DataFrame:
-    """``docs`` with ``token_ids`` and ``token_spans``, the bytes of the UTF-8 text
-    (start, and end after the last) that each token stands for.
+    """``docs`` with ``token_ids`` and ``token_starts``, the byte of the UTF-8 text at
+    which each token starts.  A token ends where the next one starts.
 
     The ids are those of the SentencePiece library without sampling, with the end id
-    alone added; its span is empty.  A character split into byte tokens belongs to
-    their last one.  A null or empty text has the end id only.  Columns of ``docs``
-    with these names are replaced; repeated rows are encoded each.  ``model`` is the
-    content of a model file; it is broadcast.
+    alone added; it starts where the last token ends.  A character split into byte
+    tokens belongs to their last one.  A null or empty text has the end id only.  Columns
+    of ``docs`` with these names are replaced; repeated rows are encoded each.  ``model``
+    is the content of a model file; it is broadcast.
     """
     shared = docs.sparkSession.sparkContext.broadcast(PieceEncoder(model))
 
     def compute(texts: pa.Array) -> list[pa.Array]:
-        found = [shared.value.encode(value or "") for value in texts.to_pylist()]
-        bounds = np.concatenate([[0], np.cumsum([len(ids) for ids, _ in found])])
-        spans = np.concatenate([spans for _, spans in found])
-        pairs = pa.StructArray.from_arrays([pa.array(spans[:, k], pa.int32()) for k in (0, 1)], names=["start", "end"])
-        return [lists(np.concatenate([ids for ids, _ in found]), bounds), lists(pairs, bounds)]
+        ids, starts, bounds = shared.value.encode([value or "" for value in texts.to_pylist()])
+        return [lists(ids, bounds), lists(starts, bounds)]
 
-    new = "token_ids array<int>, token_spans array<struct<start:int,end:int>>"
-    return add_columns(docs, text, new, compute, keep, SLICE_BYTES)
+    return add_columns(docs, text, "token_ids array<int>, token_starts array<int>", compute, keep)
 
 
 def decode_tokens(encoded: DataFrame, model: bytes, token_ids: str = "token_ids") -> DataFrame:
@@ -218,7 +263,7 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     """
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], MODEL_FILE), "rb") as file:
         model = file.read()
-    encoded = encode_texts(read_table(spark, data_dir, "documents"), model, keep=["doc_id"]).drop("token_spans")
+    encoded = encode_texts(read_table(spark, data_dir, "documents"), model, keep=["doc_id"]).drop("token_starts")
     return decode_tokens(encoded, model).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
