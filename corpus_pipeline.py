@@ -6,7 +6,7 @@ folder that ``spark.checkpoint.dir`` names, so a lost executor never sends a sta
 back to an earlier one.
 
 1. toxicity: documents more likely toxic than not are dropped;
-2. language: documents without any text in a known language are dropped;
+2. language: documents without letters or unlike every known language are dropped;
 3. near duplicates: one document of each group of near copies stays;
 4. benchmark: documents that repeat a passage of a benchmark item are dropped;
 5. mix: the rest is mixed to the sources' target weights.
@@ -21,6 +21,10 @@ from tierframe.llm import benchmark_overlap, language_id, simhash_groups, source
 from tierframe.session import new_state_dir
 from tierframe.tables import read_table
 
+#: Characters from which a text's language score is trusted, and the least score to stay.
+LONG_TEXT = 200
+LEAST_SURE = 0.8
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that the toxicity model, learned from the labels, accepts."""
@@ -32,23 +36,24 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters; a text in any language is kept."""
+    """Drop documents without letters, and longer ones that are like no known language.
+
+    Of held-out documents of LONG_TEXT characters or more, clean ones score above
+    LEAST_SURE and texts in other languages mostly below it; shorter ones can't be told
+    apart by their score.  Where no document has a language, all of them stay.
+    """
     model = language_id.fit_languages(docs, "doc_id", "text", "lang")
+    if not model.languages:
+        return docs
     named = docs.select(F.struct("*").alias("doc"), "text")
     found = language_id.identify_languages(named, model, keep=["doc"])
-    return found.where(F.col("lang_pred") != language_id.UNKNOWN).select("doc.*")
+    known = (F.col("lang_pred") != language_id.UNKNOWN) & ((F.col("score") >= LEAST_SURE) | (F.length("doc.text") < LONG_TEXT))
+    return found.where(known).select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group.
-
-    Of rows that repeat an id one stays.  Documents without an id can't be told
-    apart by one, so they all stay.
-    """
-    groups = simhash_groups.near_duplicate_groups(docs)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where("doc_id is null")).select(docs.columns)
+    """Keep one document of each near-duplicate group, the one with the smallest id."""
+    return simhash_groups.one_of_each_group(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

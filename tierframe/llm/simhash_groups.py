@@ -208,6 +208,16 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS, key_block: int = KEY
     return map_batches(dealt, _compare(max_bits), "a bigint, b bigint").distinct()
 
 
+def _linked(prints: DataFrame, max_bits: int) -> DataFrame:
+    """``fingerprint, group`` for every fingerprint; those that a chain of links joins
+    share their group, which is the smallest of them."""
+    distinct = cut_lineage(prints.select("fingerprint", F.col("fingerprint").alias("id")).distinct())
+    found = connected_components(near_links(distinct, max_bits))
+    return distinct.join(found, distinct["id"] == found["node"], "left").select(
+        "fingerprint", F.coalesce("component", "id").alias("group")
+    )
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     doc_id: str = "doc_id",
@@ -221,16 +231,38 @@ def near_duplicate_groups(
     ``component_id`` is the smallest document id that a chain of links reaches,
     the document's own included.  Null and blank texts share fingerprint zero
     and are linked like any other.  Documents that share an id are grouped each
-    by its own text.  A document without an id gets the smallest id of the
-    documents linked to its fingerprint, or null where none has one.
+    by its own text.  A document without an id gets the smallest id of its group, or
+    null where none has one.  Other columns don't matter, whatever their names.
     """
     prints = cut_lineage(with_fingerprints(docs, text, shingle, keep=[doc_id]))
-    distinct = cut_lineage(prints.groupBy("fingerprint").agg(F.min(doc_id).cast("bigint").alias("id")))
-    found = connected_components(near_links(distinct.where("id is not null"), max_bits))
-    groups = distinct.join(found, distinct["id"] == found["node"], "left").select(
-        "fingerprint", F.coalesce("component", "id").alias("component_id")
+    least = prints.groupBy("fingerprint").agg(F.min(doc_id).alias("least"))
+    linked = cut_lineage(_linked(prints, max_bits).join(least, "fingerprint"))
+    first = linked.groupBy("group").agg(F.min("least").cast("bigint").alias("component_id"))
+    return prints.join(linked.join(first, "group").select("fingerprint", "component_id"), "fingerprint").select(
+        doc_id, "fingerprint", "component_id"
     )
-    return prints.join(groups, "fingerprint").select(doc_id, "fingerprint", "component_id")
+
+
+def one_of_each_group(
+    docs: DataFrame,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    shingle: int = SHINGLE_WORDS,
+    max_bits: int = MAX_BITS,
+) -> DataFrame:
+    """One document of each near-duplicate group, with all its columns.
+
+    The one with the smallest id stays, documents without an id coming last.  Groups are
+    made of texts, never of ids, so no text is lost because its id occurs twice.
+    """
+    same = [F.xxhash64(doc_id, text).alias("_key_a"), F.xxhash64(F.lit(1), text, doc_id).alias("_key_b")]
+    keyed = docs.select("*", *same)
+    prints = cut_lineage(with_fingerprints(keyed, text, shingle, keep=[doc_id, "_key_a", "_key_b"]))
+    first = F.min(F.struct(F.isnull(doc_id).alias("nameless"), F.col(doc_id).alias("id"), "_key_a", "_key_b")).alias("first")
+    found = prints.groupBy("fingerprint").agg(first).join(_linked(prints, max_bits), "fingerprint")
+    kept = found.groupBy("group").agg(F.min("first").alias("first")).select("first._key_a", "first._key_b")
+    keys = ["_key_a", "_key_b"]
+    return keyed.join(kept, keys, "left_semi").dropDuplicates(keys).select(*(keyed[c] for c in docs.columns))
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
