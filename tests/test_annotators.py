@@ -82,8 +82,9 @@ def test_both_forms_agree_and_broken_files_are_reported(spark, sf0001, scratch_d
     one, other = (read(written)[1].select(*columns).collect() for read in (read_textgrid_files, read_textgrid_forms))
     assert sorted(map(tuple, one)) == sorted(map(tuple, other)) and one
     bad = {"a.TextGrid": SHORT.encode()[:-60], "b.TextGrid": b"\xff\xfe\x00", "c.TextGrid": b"", "d.textgrid": SHORT.encode(), "e.txt": b"x"}
+    bad |= {f"{number}.TextGrid": SHORT.replace("1.25", number).encode() for number in ("1e300", "1e999", "-1e20")}
     tiers, _, failed = read_textgrid_forms(files_of(spark, bad))
-    assert {r.path for r in failed.collect()} == {"a.TextGrid", "b.TextGrid", "c.TextGrid"}
+    assert {r.path for r in failed.collect()} == set(bad) - {"d.textgrid", "e.txt"}
     assert tiers.count() == 3
 
 

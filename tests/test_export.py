@@ -124,3 +124,22 @@ def test_manifest_lines_parse(spark, sf001, scratch_dir):
         assert json.loads(r.line) == {"audio_filepath": r.audio_filepath, "text": r.text}
     written = spark.read.text(f"{scratch_dir}/manifest").count()
     assert written == out.count()
+
+
+def test_staged_corpus_holds_the_audio(spark, sf0001, scratch_dir):
+    """Made-up audio: one file per recording, but for one that is missing."""
+    paths = [r.audio_source for r in jobs.stage_aligner_corpus(spark, sf0001).select("audio_source").distinct().collect()]
+    for path in paths[1:]:
+        os.makedirs(os.path.dirname(f"{scratch_dir}/audio/{path}"), exist_ok=True)
+        with open(f"{scratch_dir}/audio/{path}", "wb") as file:
+            file.write(path.encode() * 100_000)
+    staged = jobs.stage_aligner_corpus(spark, sf0001, out_dir=f"{scratch_dir}/out", audio_root=f"{scratch_dir}/audio").collect()
+    for row in staged:
+        target = f"{scratch_dir}/out/{row.audio_target}"
+        assert os.path.exists(f"{scratch_dir}/out/{row.textgrid_path}")
+        assert os.path.exists(target) == (row.audio_source != paths[0])
+        if row.audio_source != paths[0]:
+            with open(target, "rb") as file:
+                assert file.read() == row.audio_source.encode() * 100_000
+    report = spark.read.parquet(f"{scratch_dir}/out/_copied")
+    assert {r.audio_target for r in report.where("not copied").collect()} == {r.audio_target for r in staged if r.audio_source == paths[0]}
