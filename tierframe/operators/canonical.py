@@ -74,3 +74,12 @@ def tier_rows(intervals: DataFrame, tier_idx: int | None = None) -> DataFrame:
     return rows.dropDuplicates(["interval_id"]).select(
         "interval_id", "recording_id", "tier_idx", "tier", "seq", "start_us", "end_us", "text"
     )
+
+
+def latest_corrections(corrections: DataFrame) -> DataFrame:
+    """The text that the last check of each segment found: ``recording_id, seq,
+    corrected_at, true_text``; of checks at one instant the larger id counts."""
+    latest = F.max(F.struct("corrected_at", "correction_id", "text")).alias("_last")
+    return corrections.groupBy("recording_id", "seq").agg(latest).select(
+        "recording_id", "seq", "_last.corrected_at", F.col("_last.text").alias("true_text")
+    )

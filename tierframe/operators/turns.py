@@ -50,3 +50,21 @@ def response_gaps(turns: DataFrame, key: str = "recording_id", label: str = "spe
     return found.where((F.col("_ends") == 1) & (F.size(others) > 0)).select(
         key, (F.col("_next.start_us") + F.col("_t")).alias("gap_us"), others.alias("answered_by")
     )
+
+
+def join_episodes(stretches: DataFrame, pause_us: int, key: str = "recording_id") -> DataFrame:
+    """Stretches of talk joined where at most ``pause_us`` of silence lies between them:
+    ``key, start_us, end_us, n_turns, speakers``.
+
+    ``stretches`` has the same columns, ``speakers`` being an array.  Joining the results
+    for any parts of the turns gives the same as joining all turns at once.
+    """
+    order, everyone = ["start_us", "end_us"], F.array_distinct(F.flatten(F.collect_set("speakers"))).alias("speakers")
+    block = block_of(F.col("start_us"), TIME_BLOCK_US)
+    rows = stretches.groupBy(key, *order).agg(F.sum("n_turns").alias("n_turns"), everyone)
+    reached = largest_before(rows, [key], order, block, F.col("end_us"), "_reach")
+    fresh = F.col("_reach").isNull() | (F.col("start_us") > F.col("_reach") + pause_us)
+    found = last_marker_at_or_before(reached, [key], order, block, fresh, F.col("start_us"), "_first")
+    return found.groupBy(key, F.col("_first").alias("start_us")).agg(
+        F.max("end_us").alias("end_us"), F.sum("n_turns").alias("n_turns"), everyone
+    )

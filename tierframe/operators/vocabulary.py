@@ -6,7 +6,7 @@ measured size allows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierframe.functions.text import normalize, tokens
@@ -59,3 +59,39 @@ def out_of_vocabulary(utterances: DataFrame, dictionary: DataFrame) -> DataFrame
         .agg(F.count(F.lit(1)).alias("n"))
     )
     return counted.join(dictionary, "token", "left_anti")
+
+
+def _without_one(word: Column) -> Column:
+    """``word`` itself and ``word`` without each of its characters."""
+    places = F.sequence(F.lit(1), F.length(word))
+    rest = F.transform(places, lambda i: F.concat(F.substring(word, F.lit(1), i - 1), F.substring(word, i + 1, F.length(word))))
+    return F.array_distinct(F.concat(F.array(word), rest))
+
+
+def one_typing_error(word: Column, form: Column) -> Column:
+    """Whether one character inserted, left out or replaced, or two neighbours swapped,
+    turn ``word`` into ``form``."""
+    places = F.filter(F.sequence(F.lit(1), F.length(word)), lambda i: i < F.length(word))
+    swapped = F.exists(
+        places,
+        lambda i: (F.substring(word, i, F.lit(1)) != F.substring(word, i + 1, F.lit(1)))
+        & (form == F.concat(
+            F.substring(word, F.lit(1), i - 1), F.substring(word, i + 1, F.lit(1)), F.substring(word, i, F.lit(1)),
+            F.substring(word, i + 2, F.length(word)),
+        )),
+    )
+    return (F.levenshtein(word, form) == 1) | swapped
+
+
+def near_forms(words: DataFrame, forms: DataFrame) -> DataFrame:
+    """``word, form`` for every distinct word that one typing error separates from a form.
+
+    Two such strings always share one of the strings that are left when one character
+    of either, or none, is taken away, so they are found by an equal join and then
+    compared.  Words much longer or shorter than every form are never taken apart.
+    """
+    lengths = forms.select(F.explode(F.array(*(F.length("form") + d for d in (-1, 0, 1)))).alias("_length")).distinct()
+    likely = words.select("word").distinct().join(lengths, F.length("word") == F.col("_length"), "left_semi")
+    pieces = [t.select(c, F.explode(_without_one(F.col(c))).alias("_piece")) for t, c in ((likely, "word"), (forms.select("form").distinct(), "form"))]
+    pairs = pieces[0].join(pieces[1], "_piece").select("word", "form").distinct()
+    return pairs.where(one_typing_error(F.col("word"), F.col("form")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tierframe.functions.text import normalize, tokens
 from tierframe.functions.time import seconds_to_us
-from tierframe.operators.canonical import dictionary_words
+from tierframe.operators.canonical import dictionary_words, latest_corrections
 from tierframe.operators.intervals import overlapping_pairs, union_length
 from tierframe.operators.ordering import TIME_BLOCK_US, block_of, with_previous
 from tierframe.operators.turns import response_gaps
@@ -16,6 +16,9 @@ from tierframe.operators.vocabulary import filter_vocabulary
 from tierframe.plans.coding_jobs import synced_transcripts
 from tierframe.plans.corpus_stats_jobs import speech_rate
 from tierframe.plans.tier_jobs import language_mix_by_recording
+from tierframe.session import new_state_dir
+from tierframe.streaming.arrivals import read_word_stream
+from tierframe.streaming.episodes import episodes, run_episodes, single_turns
 from tierframe.tables import read_table
 
 PLAY_COLUMN = "object_play"
@@ -109,21 +112,28 @@ def token_errors(said: Column, heard: Column) -> Column:
     return F.levenshtein(coded(said), coded(heard))
 
 
-def recogniser_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word error rate of the recogniser against texts corrected by hand, per
-    recording and language of the segment."""
-    latest = F.max_by("text", F.struct("corrected_at", "correction_id"))
-    truth = read_table(spark, data_dir, "text_corrections").groupBy("recording_id", "seq").agg(latest.alias("_true"))
+def checked_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each segment checked by hand, with the words really said (``n``) and the
+    recogniser's ``errors``: ``recording_id, seq, language, corrected_at, n, errors``."""
+    truth = latest_corrections(read_table(spark, data_dir, "text_corrections"))
     segments = read_table(spark, data_dir, "asr_segments").select("recording_id", "seq", "language", "text")
     checked = segments.join(truth, ["recording_id", "seq"]).select(
         "recording_id",
+        "seq",
         "language",
-        tokens(normalize(F.col("_true"))).alias("said"),
+        "corrected_at",
+        tokens(normalize(F.col("true_text"))).alias("said"),
         tokens(normalize(F.coalesce("text", F.lit("")))).alias("heard"),
     )
-    counted = checked.select(
-        "recording_id", "language", F.size("said").alias("n"), token_errors(F.col("said"), F.col("heard")).alias("errors")
+    return checked.select(
+        "recording_id", "seq", "language", "corrected_at", F.size("said").alias("n"), token_errors(F.col("said"), F.col("heard")).alias("errors")
     )
+
+
+def recogniser_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word error rate of the recogniser against texts corrected by hand, per
+    recording and language of the segment."""
+    counted = checked_segments(spark, data_dir)
     return (
         counted.groupBy("recording_id", "language")
         .agg(
@@ -170,6 +180,19 @@ def speech_by_age_band(spark: SparkSession, data_dir: str, months: int = 6) -> D
     )
 
 
+def speech_episodes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each recording's stretches of talk, split where nobody speaks for over 5 s.
+
+    The turns are also read as a stream, whose stretches and progress are kept under
+    ``out_dir``; running the job again there takes in new files only.
+    """
+    out_dir = out_dir or new_state_dir(spark, "speech_episodes")
+    arriving = read_word_stream(spark, data_dir, "speaker_turns.parquet")
+    streamed = run_episodes(arriving, out_dir, f"{out_dir}/progress")
+    streamed.write.mode("overwrite").parquet(f"{out_dir}/episodes")
+    return episodes(single_turns(read_table(spark, data_dir, "speaker_turns")))
+
+
 def object_naming_in_play(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a toy is named, and how often while the child plays with it.
 
