@@ -14,7 +14,7 @@ from tierframe.llm.chat_format import END, START, format_conversations, read_bac
 from tierframe.llm.license_scan import scan_licenses
 from tierframe.llm.license_texts import BSD_CONDITIONS, BSD_DISCLAIMER, KNOWN_LICENSES, MIT
 from tierframe.llm.source_mixing import mix_sources, queue_documents, source_targets, word_count
-from tierframe.llm.token_counts import count_tokens, read_pieces
+from tierframe.llm.token_counts import LONGEST_KEPT, PieceCounter, count_tokens, read_pieces
 
 
 def test_licenses(spark):
@@ -171,6 +171,30 @@ def test_token_counts_equal_the_tokenizers_library(spark, sf001):
         assert [r.n_tokens for r in found] == expected
 
 
+def test_tokens_of_odd_rows(spark):
+    rows = [(1, "ab ab", "x"), (1, "ab ab", "x"), (2, "漢字" * 200_000, "x"), (None, None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, n_tokens string")
+    vocabulary = [("▁ab", -1.0), ("▁", -2.0), ("漢字", -1.0), ("漢", -3.0), ("字", -3.0)]
+    got = count_tokens(docs, vocabulary).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.n_tokens) for r in got) == [(0, 0, 0), (1, 2, 2), (1, 2, 2), (2, 1, 200_001)]
+    assert count_tokens(docs.limit(0), vocabulary).collect() == []
+
+
+def test_words_remembered_by_length():
+    counter = PieceCounter([("▁", -1.0), ("a", -1.0)])
+    assert counter.counts(["a" * n for n in (1, 2, 3 * LONGEST_KEPT)]).tolist() == [2, 3, 3 * LONGEST_KEPT + 1]
+    assert (len(counter.known), counter.kept) == (2, 3)
+
+
+def test_documents_without_ids_are_shuffled(spark):
+    """They are read in many blocks, none of which holds them all."""
+    docs = spark.range(3000).select(F.lit(None).cast("bigint").alias("doc_id"), F.lit("s").alias("source"), (F.col("id") % 700 + 1).alias("size"))
+    turns = queue_documents(docs, block_docs=100).select("size", F.col("turns")[0]["finish_time"].alias("at")).collect()
+    assert len(turns) == 3000 and len({r.at for r in turns}) == 3000
+    early = [r.size for r in turns if r.at < 0.1]
+    assert len(set(early)) > 20
+
+
 # Made up for these tests: turns that quote or imitate the template's marks.
 TURNS = [
     (1, 2, "assistant", "\n\n Zwei  Leerzeilen \n"),

@@ -20,10 +20,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierframe.llm.arrow_text import LOWER, add_columns, text_bytes
+from tierframe.session import cut_lineage
 from tierframe.tables import read_table
 
 FEATURES = 2048
+#: Texts to learn from, at most: for each language, and for all of them together.
 TRAINING_DOCUMENTS = 1000
+ALL_DOCUMENTS = 16_000
 STEPS = 200
 UNKNOWN = "und"
 
@@ -135,12 +138,14 @@ class LanguageModel:
 
 def fit_languages(docs: DataFrame, doc_id: str, text: str, language: str, documents: int = TRAINING_DOCUMENTS) -> LanguageModel:
     """Fit on at most ``documents`` texts of each language, drawn by a hash of
-    their ids.  Rows without a language or text teach nothing.
+    their ids, and on fewer where many languages would make more than ALL_DOCUMENTS.
+    Rows without a language or text teach nothing.
 
-    Only the features of these texts reach the driver.
+    Only the features of these texts reach the driver, 8 KB each.
     """
     named = docs.where(F.col(language).isNotNull() & F.col(text).isNotNull())
-    sizes = named.groupBy(language).agg(F.count("*").alias("docs"))
+    sizes = cut_lineage(named.groupBy(language).agg(F.count("*").alias("docs")))
+    documents = min(documents, max(2, ALL_DOCUMENTS // max(1, sizes.count())))
     spot = F.xxhash64(F.lit("language"), F.col(doc_id)) / F.lit(2.0**64) + 0.5
     # Half as many again as needed by the even hash, then exactly as many in order.
     likely = named.join(F.broadcast(sizes), language).where(spot * F.col("docs") <= 1.5 * documents + 50)

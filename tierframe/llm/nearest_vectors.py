@@ -1,40 +1,48 @@
-"""Approximate nearest neighbours by stable random projections and kd-trees.
+"""Approximate nearest neighbours by stable random projections and a kd-tree.
 
 Gaussian projections keep distances: for two points at distance *d*, the squared
 distance of their projections to *m* dimensions is *d*² times a chi-square variable
-with *m* degrees of freedom.  A kd-tree over the projections yields points in the
-order of their projected distance to a query; each is verified by its true measure.
-Once even the k-th best so far would have a nearer projection than the next leaf with
-probability ``confidence``, the search stops.  A true neighbour is then missed with a
-probability of at most one minus ``confidence``.
+with *m* degrees of freedom.  So rows are verified by their true measure in the order of
+their projected distance to a query.  Once even the k-th best so far would have a nearer
+projection than the next row with probability ``confidence``, the search stops; a true
+neighbour is then missed with a probability of at most one minus ``confidence``.
 
 The largest inner product is the smallest distance after one more component is
-added to the rows, which makes all of them equally long.  Rows are searched in bands
-of similar length, so that this component never outweighs the others.
+added to the rows, which makes all of them equally long.  This is done in bands of
+similar length, so that the component never outweighs the others.
 
-Rows and queries are dealt into blocks; each pair of blocks is one task with a tree
-of its own, and the best of all blocks are merged per query.
+The tree cuts each band into cells of bounded size, by quantiles of one projection after
+the other.  Every query is first searched for in its own cell.  It then goes only to those
+other cells whose nearest corner passes the test above.  Rows stay in their cell: what
+travels is queries.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tierframe.session import cut_lineage, ship_package
+from tierframe.llm.arrow_text import lists, map_batches
+from tierframe.session import cut_lineage
 from tierframe.tables import read_table
 
 NEIGHBOURS = 20
-PROJECTIONS = 8
-CONFIDENCE = 0.97
-LEAF = 64
-ROW_BLOCK = 16_384
-QUERY_BLOCK = 2048
+PROJECTIONS = 32
+CONFIDENCE = 0.9
+#: Rows of a cell, at most, and queries that are compared with them at a time.
+CELL_ROWS = 8192
+QUERY_ROWS = 256
+#: Each of the first CUTS projections cuts a cell into up to FAN parts.
+CUTS, FAN = 4, 16
+#: Rows that are verified before the stopping test, and how this number grows.
+FIRST_VERIFIED, GROWTH = 256, 4
 
 
 def chi_square_limit(confidence: float, freedom: int) -> float:
@@ -48,84 +56,131 @@ def chi_square_limit(confidence: float, freedom: int) -> float:
     return high
 
 
-def kd_leaves(points: np.ndarray, leaf: int = LEAF) -> list[np.ndarray]:
-    """Row numbers of a kd-tree's leaves: sets are halved at the median of their
-    widest dimension until they have at most ``leaf`` rows."""
-    waiting, leaves = [np.arange(len(points))], []
-    while waiting:
-        rows = waiting.pop()
-        if len(rows) <= leaf:
-            leaves.append(rows)
-            continue
-        own = points[rows]
-        order = np.argpartition(own[:, np.argmax(np.ptp(own, axis=0))], len(rows) // 2)
-        waiting += [rows[order[: len(rows) // 2]], rows[order[len(rows) // 2 :]]]
-    return leaves
-
-
-def length_bands(rows: np.ndarray) -> Iterator[np.ndarray]:
-    """Numbers of the rows, longest first, in bands within which no vector is more
-    than twice as long as another."""
-    lengths, left = np.linalg.norm(rows, axis=1), np.arange(len(rows))
-    while len(left):
-        near = lengths[left] >= lengths[left].max() / 2
-        yield left[near]
-        left = left[~near]
-
-
-def search_block(
-    queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, row_ids: np.ndarray, k: int, confidence: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` rows with the largest inner product found for each query:
-    their ids (-1: none) and products, best first, ties by id.  The rows are a band
-    of similar lengths."""
-    lengths = np.einsum("ij,ij->i", rows, rows)
-    longest = lengths.max()
-    rng = np.random.default_rng(rows.shape[1])
-    directions = rng.normal(size=(rows.shape[1] + 1, PROJECTIONS))
-    points = rows @ directions[:-1] + np.sqrt(np.maximum(longest - lengths, 0))[:, None] * directions[-1]
-    places = queries @ directions[:-1]
-    leaves = kd_leaves(points)
-    low, high = (np.array([f(points[leaf], axis=0) for leaf in leaves]) for f in (np.min, np.max))
-    bounds = np.zeros((len(queries), len(leaves)))
-    for axis in range(PROJECTIONS):
-        at = places[:, axis : axis + 1]
-        bounds += np.maximum(np.maximum(low[:, axis] - at, at - high[:, axis]), 0) ** 2
-    order = np.argsort(bounds, axis=1, kind="stable")
-    bounds = np.take_along_axis(bounds, order, axis=1)
-    limit = chi_square_limit(confidence, PROJECTIONS)
-    asked = np.einsum("ij,ij->i", queries, queries)
-    reach = asked + longest
-    # Products are compared in steps far above their rounding, so equal vectors tie.
-    # Each query has its own step, in proportion to its length and that of the rows.
-    grain = np.maximum(np.sqrt(asked) * np.sqrt(longest), 1e-300) * 2.0**-43
-    best = np.full((len(queries), k), -np.inf)
-    places_of = np.full((len(queries), k), len(rows))
-    names_of = np.append(row_ids, np.iinfo(np.int64).max)
-    active = np.arange(len(queries))
-    for step in range(len(leaves)):
-        # The squared distance that belongs to the k-th product; endless while there are fewer than k.
-        distance = np.maximum(reach[active] - 2 * grain[active] * best[active, -1], 0)
-        same_as_last = bounds[active, step] <= (bounds[active, step - 1] * (1 + 1e-9) if step else 0)
-        active = active[(bounds[active, step] <= limit * distance) | same_as_last]
-        if not len(active):
+@lru_cache(maxsize=4)
+def directions(dimensions: int) -> np.ndarray:
+    """The projections for vectors of so many dimensions, the last row being that of
+    the added component."""
+    return np.random.default_rng(dimensions).normal(size=(dimensions + 1, PROJECTIONS))
+
+
+def project_rows(rows: np.ndarray, longest: np.ndarray | float) -> np.ndarray:
+    """Projections of rows, made as long as the square root of ``longest``."""
+    missing = np.sqrt(np.maximum(longest - np.einsum("ij,ij->i", rows, rows), 0))
+    return rows @ directions(rows.shape[1])[:-1] + missing[:, None] * directions(rows.shape[1])[-1]
+
+
+class Cell:
+    """Rows of similar length that lie near each other."""
+
+    def __init__(self, names: np.ndarray, rows: np.ndarray, longest: float):
+        self.names, self.rows, self.longest = names, rows, longest
+        self.points = project_rows(rows, longest)
+        self.squares = np.einsum("ij,ij->i", self.points, self.points)
+        self.verified = 0
+
+    def search(self, names: np.ndarray, queries: np.ndarray, floors: np.ndarray, k: int, limit: float) -> Iterator[tuple]:
+        """For each query ``(ids, products)`` of up to ``k`` rows whose inner product is
+        at least its floor, without the row of the query's own name."""
+        places = queries @ directions(queries.shape[1])[:-1]
+        apart = self.squares - 2 * places @ self.points.T + np.einsum("ij,ij->i", places, places)[:, None]
+        stops = [FIRST_VERIFIED * GROWTH**i for i in range(20) if FIRST_VERIFIED * GROWTH**i < len(self.rows)]
+        ends = np.partition(apart, stops, axis=1)[:, stops] if stops else np.empty((len(queries), 0))
+        for name, query, floor, distance, end in zip(names, queries, floors, apart, ends):
+            asked = float(query @ query)
+            # Products are compared in steps far above their rounding, so equal vectors tie.
+            grain = max(math.sqrt(asked * self.longest), 1e-300) * 2.0**-43
+            least = np.floor(floor / grain) - 1
+            found, products, before = np.empty(0, np.int64), np.empty(0), -np.inf
+            for until in [*end, np.inf]:
+                reach = limit * max(asked + self.longest - 2 * grain * least, 0) * (1 + 1e-9)
+                if before > reach:
+                    break
+                chosen = np.flatnonzero((distance > before) & (distance <= min(until, reach)))
+                self.verified += len(chosen)
+                product = np.rint(self.rows[chosen] @ query / grain)
+                good = (product >= least) & (self.names[chosen] != name)
+                found, products = np.append(found, chosen[good]), np.append(products, product[good])
+                top = np.lexsort((self.names[found], -products))[:k]
+                found, products, before = found[top], products[top], until
+                if len(found) == k:
+                    least = max(least, products[-1])
+            yield self.names[found], np.einsum("kd,d->k", self.rows[found], query)
+
+
+def _matrix(values: pa.Array) -> np.ndarray:
+    return values.flatten().to_numpy().reshape(len(values), -1)
+
+
+def _search_cells(k: int, limit: float):
+    """Read cells one after the other, each with its rows before its queries."""
+    names = ["query_id", "vec_id", "score", "cell", "box"]
+
+    def packed(found: list[tuple], owners: np.ndarray) -> pa.RecordBatch:
+        ids = np.concatenate([ids for ids, _ in found])
+        scores = np.concatenate([scores for _, scores in found])
+        owner = np.repeat(owners, [len(ids) for ids, _ in found])
+        empty = [pa.nulls(len(ids), pa.string()), pa.nulls(len(ids), pa.list_(pa.float64()))]
+        return pa.RecordBatch.from_arrays([pa.array(owner, pa.int64()), pa.array(ids, pa.int64()), pa.array(scores), *empty], names=names)
+
+    def boxed(name: str, cell: Cell) -> pa.RecordBatch:
+        box = [cell.longest, *cell.points.min(axis=0), *cell.points.max(axis=0)]
+        kinds = [pa.int64(), pa.int64(), pa.float64(), pa.string(), pa.list_(pa.float64())]
+        return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip([None, None, None, name, box], kinds)], names=names)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, parts, cell = None, [], None
+        for batch in batches:
+            labels = batch.column(0).to_numpy(zero_copy_only=False)
+            asks = batch.column(1).to_numpy(zero_copy_only=False)
+            changes = np.flatnonzero((labels[1:] != labels[:-1]) | (asks[1:] != asks[:-1])) + 1
+            for start, stop in zip([0, *changes], [*changes, len(batch)]):
+                if start == stop:
+                    continue
+                if labels[start] != current:
+                    if parts:
+                        yield boxed(current, _cell(parts))
+                    current, parts, cell = labels[start], [], None
+                rows = batch.slice(start, stop - start)
+                if not asks[start]:
+                    parts.append(rows)
+                    continue
+                if parts:
+                    cell, parts = _cell(parts), []
+                    yield boxed(current, cell)
+                for at in range(0, len(rows) if cell else 0, QUERY_ROWS):
+                    some = rows.slice(at, QUERY_ROWS)
+                    ids = some.column(2).to_numpy()
+                    floors = some.column(5).fill_null(-np.inf).to_numpy(zero_copy_only=False)
+                    yield packed(list(cell.search(ids, _matrix(some.column(3)), floors, k, limit)), ids)
+        if parts:
+            yield boxed(current, _cell(parts))
+
+    def _cell(parts: list[pa.RecordBatch]) -> Cell:
+        table = pa.Table.from_batches(parts).combine_chunks().to_batches()[0]
+        return Cell(table.column(2).to_numpy(), _matrix(table.column(3)), table.column(4)[0].as_py())
+
+    return run
+
+
+def _into_cells(rows: DataFrame, cell_rows: int) -> DataFrame:
+    """Add the name of each row's ``cell``.  Equal vectors can't be told apart by their
+    projections; a cell that stays too large is dealt out by id."""
+    parts = [F.array(*(F.lit(i / FAN) for i in range(1, FAN)))]
+    placed = rows.withColumn("cell", F.concat_ws("/", F.size("v"), "band"))
+    for axis in range(CUTS + 1):
+        spot = F.get("point", F.lit(min(axis, CUTS - 1)))
+        sizes = cut_lineage(placed.groupBy("cell").agg(F.count("*").alias("n"), F.percentile_approx(spot, *parts).alias("marks")))
+        if (sizes.agg(F.max("n")).first()[0] or 0) <= cell_rows:
             break
-        chosen = order[active, step]
-        by_leaf = np.argsort(chosen, kind="stable")
-        starts = np.flatnonzero(np.diff(chosen[by_leaf], prepend=-1))
-        for group in np.split(active[by_leaf], starts[1:]):
-            inside = leaves[order[group[0], step]]
-            products = np.rint(queries[group] @ rows[inside].T / grain[group, None])
-            products[query_ids[group, None] == row_ids[inside]] = -np.inf
-            improves = products.max(axis=1) >= best[group, -1]
-            group, products = group[improves], products[improves]
-            found = np.concatenate([places_of[group], np.broadcast_to(inside, products.shape)], axis=1)
-            products = np.concatenate([best[group], products], axis=1)
-            top = np.lexsort((names_of[found], -products), axis=-1)[:, :k]
-            best[group], places_of[group] = np.take_along_axis(products, top, 1), np.take_along_axis(found, top, 1)
-    known = ~np.isneginf(best)
-    exact = np.einsum("qkd,qd->qk", rows[np.where(known, places_of, 0)], queries)
-    return np.where(known, names_of[places_of], -1), exact
+        wanted = F.ceil(F.col("n") / cell_rows)
+        if axis == CUTS:
+            part = F.pmod(F.xxhash64("id"), wanted)
+        else:
+            step = F.greatest(F.lit(1), F.lit(FAN) / F.pow(F.lit(2), F.ceil(F.log2(wanted)))).cast("int")
+            marks = F.filter("marks", lambda mark, i: (i + 1) % step == 0)
+            part = F.size(F.filter(marks, lambda mark: mark < spot))
+        placed = placed.join(sizes, "cell").withColumn("cell", F.concat_ws(".", "cell", part)).select(*placed.columns)
+    return placed
 
 
 def nearest_vectors(
@@ -135,8 +190,7 @@ def nearest_vectors(
     vector: str = "embedding",
     k: int = NEIGHBOURS,
     confidence: float = CONFIDENCE,
-    row_block: int = ROW_BLOCK,
-    query_block: int = QUERY_BLOCK,
+    cell_rows: int = CELL_ROWS,
 ) -> DataFrame:
     """For each row that ``queries`` marks, the ``k`` other rows with the largest
     inner product: ``query_id, rank`` (from 1), ``vec_id, score``.
@@ -144,51 +198,77 @@ def nearest_vectors(
     Ties go to the smaller id.  A query has fewer rows if there are fewer others.
     Vectors that are null, zero or hold a null or non-finite component take no
     part, nor do rows without an id; vectors of different lengths don't meet.
-    Rows that repeat an id count once, with the smallest of its vectors.
+    Rows that repeat an id count once, with the smallest of its vectors.  Other columns
+    don't matter, whatever their names.
+
+    The driver and each task hold the corners of all cells, about 500 bytes for each.
     """
-    ship_package(vectors.sparkSession)
+    spark = vectors.sparkSession
     wrong = F.exists("v", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    square = F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x)
     rows = (
         vectors.select(F.col(vec_id).cast("bigint").alias("id"), F.col(vector).cast("array<double>").alias("v"), queries.alias("asks"))
         .where(F.col("id").isNotNull() & F.col("v").isNotNull())
         .where(~wrong & F.exists("v", lambda x: x != 0))
         .groupBy("id")
         .agg(F.min("v").alias("v"), F.max("asks").alias("asks"))
+        .withColumn("square", square)
+        # Within a band no vector is more than twice as long as another.
+        .select("id", "v", "asks", "square", F.size("v").alias("size"), F.floor(F.coalesce(F.log2("square"), F.lit(-9999.0)) / 2).alias("band"))
     )
     rows = cut_lineage(rows)
-    n_rows, n_queries = rows.agg(F.count("*"), F.count_if("asks")).first()
-    row_blocks, query_blocks = max(1, -(-n_rows // row_block)), max(1, -(-n_queries // query_block))
-    deal = F.xxhash64("id")
-    size = F.size("v").alias("size")
+    longest = rows.groupBy("size", "band").agg(F.max("square").alias("longest"))
+    banded = rows.join(longest, ["size", "band"]).select("id", "v", "asks", "band", "longest")
 
-    def every(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    def project(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch.column(1).value_lengths().to_numpy()
+            for size in np.unique(sizes):
+                same = batch.filter(pa.array(sizes == size))
+                points = project_rows(_matrix(same.column(1)), same.column(4).to_numpy())[:, :CUTS]
+                bounds = np.arange(len(same) + 1) * CUTS
+                yield pa.RecordBatch.from_arrays([*same.columns, lists(points.reshape(-1), bounds)], names=[*same.schema.names, "point"])
 
-    candidates = rows.select(
-        size, F.pmod(deal, F.lit(row_blocks)).cast("int").alias("rows"), every(query_blocks).alias("queries"), "id", "v", F.lit(False).alias("asks")
-    )
-    asking = rows.where("asks").select(
-        size, every(row_blocks).alias("rows"), F.pmod(deal, F.lit(query_blocks)).cast("int").alias("queries"), "id", "v", "asks"
-    )
+    schema = StructType([*banded.schema.fields, *StructType.fromDDL("point array<double>").fields])
+    placed = _into_cells(map_batches(banded, project, schema), cell_rows)
+    placed = cut_lineage(placed.select("cell", F.lit(False).alias("query"), "id", "v", "longest", "asks"))
+    asking = placed.where("asks").drop("asks").withColumn("query", F.lit(True))
+    limit = chi_square_limit(confidence, PROJECTIONS)
+    n_cells = placed.select("cell").distinct().count()
 
-    def search(table: pa.Table) -> pa.Table:
-        asks = table["asks"].to_numpy()
-        values = table["v"].combine_chunks()
-        matrix = values.flatten().to_numpy().reshape(len(table), -1)
-        names = table["id"].to_numpy()
-        if asks.all() or not asks.any():
-            found, best = np.empty((0, k), np.int64), np.empty((0, k))
-        else:
-            rows, row_names = matrix[~asks], names[~asks]
-            bands = [search_block(matrix[asks], names[asks], rows[b], row_names[b], k, confidence) for b in length_bands(rows)]
-            found, best = (np.concatenate(part, axis=1) for part in zip(*bands))
-        hit = found >= 0
-        owner = np.broadcast_to(names[asks][: len(found), None], found.shape)
-        return pa.table({"query_id": owner[hit], "vec_id": found[hit], "score": best[hit]})
-
-    found = candidates.unionByName(asking).groupBy("size", "rows", "queries").applyInArrow(
-        search, "query_id bigint, vec_id bigint, score double"
+    def search(asked: DataFrame) -> DataFrame:
+        both = placed.drop("asks").withColumn("floor", F.lit(None).cast("double")).unionByName(asked)
+        ordered = both.repartition(max(1, n_cells), "cell").sortWithinPartitions("cell", "query")
+        return map_batches(ordered, _search_cells(k, limit), "query_id bigint, vec_id bigint, score double, cell string, box array<double>")
+
+    home = cut_lineage(search(asking.withColumn("floor", F.lit(None).cast("double"))))
+    boxes = {row.cell: np.array(row.box) for row in home.where("cell is not null").select("cell", "box").collect()}
+    corners = spark.sparkContext.broadcast((list(boxes), np.array(list(boxes.values())).reshape(-1, 2 * PROJECTIONS + 1)))
+    floors = home.where("query_id is not null").groupBy("query_id").agg(F.min("score").alias("least"), F.count("*").alias("n"))
+    known = asking.join(floors, asking["id"] == floors["query_id"], "left").select(
+        "cell", "query", "id", "v", "longest", F.when(F.col("n") == k, F.col("least")).alias("floor")
     )
+
+    def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, values = corners.value
+        numbers = {name: i for i, name in enumerate(names)}
+        sizes = np.array([int(name.split("/")[0]) for name in names])
+        far, low, high = values[:, 0], values[:, 1 : PROJECTIONS + 1], values[:, PROJECTIONS + 1 :]
+        for batch in batches:
+            floors = batch.column(5).fill_null(-np.inf).to_numpy(zero_copy_only=False)
+            for i, (name, vector) in enumerate(zip(batch.column(0).to_pylist(), batch.column(3))):
+                query = vector.values.to_numpy()
+                place = query @ directions(len(query))[:-1]
+                gap = (np.maximum(np.maximum(low - place, place - high), 0) ** 2).sum(axis=1)
+                near = gap <= limit * np.maximum(query @ query * (1 + 1e-9) + far * (1 + 1e-9) - 2 * floors[i], 0)
+                near &= sizes == len(query)
+                near[numbers[name]] = False
+                cells = np.flatnonzero(near)
+                row = batch.slice(i, 1).take(pa.array(np.zeros(len(cells), np.int64)))
+                yield pa.RecordBatch.from_arrays([pa.array([names[c] for c in cells], pa.string()), *row.columns[1:]], names=row.schema.names)
+
+    elsewhere = search(map_batches(known, route, known.schema))
+    found = home.unionByName(elsewhere).where("query_id is not null")
     nearest = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

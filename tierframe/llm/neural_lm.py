@@ -279,8 +279,8 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     ``score`` (the neural model).  A text's tokens are its lower-cased white-space
     separated words and its end, so a null or blank text has one.
 
-    Rows that repeat an id and text give one row.  Without training texts every
-    word is unseen and all classes are equally likely.
+    Every row is scored, repeated ones too.  Other columns don't matter, whatever their
+    names.  Without training texts every word is unseen and all classes are equally likely.
     """
     spark = docs.sparkSession
     rows = docs.select(
@@ -326,6 +326,8 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     # Each text's own sums go with its first rare word, so one pass gives both.
     spread = parts.select("*", F.posexplode_outer("rare").alias("at", "word")).drop("rare")
     first = F.coalesce(F.col("at"), F.lit(0)) == 0
+    # A text without rare words looks up something that is no word, and not the same for all.
+    lookup = F.coalesce("word", F.concat(F.lit(END), F.col("text_key").cast("string")))
     smoothed = F.when(F.col("word").isNotNull(), F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING)).otherwise(0.0)
 
     def once(name: str) -> Column:
@@ -334,16 +336,19 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     rare_part = F.sum(smoothed) / F.sum(first.cast("int"))
     rare_known = F.sum((F.col("count") > 0).cast("int")) / F.sum(first.cast("int"))
     return (
-        spread.join(counts, "word", "left")
+        spread.withColumn("lookup", lookup)
+        .join(counts.withColumnRenamed("word", "lookup"), "lookup", "left")
         .groupBy("doc_id", "text_key", "in_training")
         .agg(
+            F.sum(first.cast("int")).alias("copies"),
             once("n_tokens").cast("bigint").alias("n_tokens"),
             F.round(once("n_common") + F.coalesce(rare_known, F.lit(0))).cast("bigint").alias("n_known"),
             F.lit(vocabulary.total).cast("bigint").alias("train_tokens"),
             (once("base_part") + rare_part).alias("base_score"),
             (once("score_part") + rare_part).alias("score"),
         )
-        .drop("text_key")
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+        .drop("text_key", "copies", "copy")
     )
 
 

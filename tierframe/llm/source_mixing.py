@@ -105,11 +105,11 @@ def queue_documents(
     that word, so each source gives its target to the word.  Columns of ``docs``
     with the new names are replaced.
 
-    Documents are shuffled by a hash of id and ``seed``, so reruns agree.  Those
-    without a source form one; those without words (size 0) have no turn.
+    Documents are shuffled by a hash of id, size and ``seed``, so reruns agree and those
+    without an id are spread too.  Those without a source form one; those without words (size 0) have no turn.
     Repeated rows count each.  An empty table gives an empty result.
     """
-    rows = docs.drop("source_size", "target", "turns").withColumn("_order", F.xxhash64(F.lit(seed), F.col(doc_id)))
+    rows = docs.drop("source_size", "target", "turns").withColumn("_order", F.xxhash64(F.lit(seed), doc_id, size))
     sources = cut_lineage(
         rows.groupBy(F.col(source).alias("source")).agg(F.sum(size).alias("source_size"), F.count("*").alias("docs"))
     )

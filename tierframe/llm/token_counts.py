@@ -8,13 +8,15 @@ tie rules hold: of equal sums the one whose last piece starts first wins, and a
 character that no piece covers alone may be an unknown piece, scored 10 below the
 lowest piece and written as its UTF-8 bytes.
 
-A word is split the same way wherever it stands, so each task splits each of its
-distinct words once.
+A word is split the same way wherever it stands, so each task remembers the counts of
+the words it has split.  Text without spaces is one long word; such words are split anew
+each time and take a few bytes of memory per character.
 """
 
 from __future__ import annotations
 
 import os
+from array import array
 
 import ahocorasick
 import numpy as np
@@ -27,7 +29,10 @@ from tierframe.tables import read_table
 UNKNOWN_PENALTY = 10.0
 WORD_START = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-MOST_CACHED_WORDS = 1_000_000
+#: A task remembers words of up to so many characters, and forgets them all when they add
+#: up to more than the second number.
+LONGEST_KEPT = 64
+MOST_KEPT = 1 << 22
 
 
 def read_pieces(model_file: str) -> list[tuple[str, float]]:
@@ -45,6 +50,7 @@ class PieceCounter:
     def __init__(self, pieces: list[tuple[str, float]]):
         self.pieces = pieces
         self.known: dict[str, int] = {}
+        self.kept = 0
         self.automaton = ahocorasick.Automaton()
         for piece, score in pieces:
             self.automaton.add_word(piece, (len(piece), score))
@@ -56,31 +62,40 @@ class PieceCounter:
 
     def count(self, word: str) -> int:
         """Pieces of ``word``, which starts with the word-start sign."""
-        n = len(word)
-        best, pieces, alone = [0.0] + [None] * n, [0] * (n + 1), [False] * n
-        ending: list[list[tuple[int, float]]] = [[] for _ in range(n)]
-        for last, match in self.automaton.iter(word):
-            ending[last].append(match)
-            alone[last] |= match[0] == 1
-        for last, matches in enumerate(ending):
-            top = None
+        best, pieces = array("d", [0.0]), array("q", [0])
+        found = self.automaton.iter(word)
+        end, match = next(found, (-1, None))
+        for last, character in enumerate(word):
+            matches = []
+            while end == last:
+                matches.append(match)
+                end, match = next(found, (-1, None))
+            top, count, alone = None, 0, False
             for length, score in sorted(matches, reverse=True) if len(matches) > 1 else matches:
                 total = best[last + 1 - length] + score
+                alone |= length == 1
                 if top is None or total > top:
                     top, count = total, pieces[last + 1 - length] + 1
-            if not alone[last] and (top is None or best[last] + self.unknown > top):
-                top, count = best[last] + self.unknown, pieces[last] + len(word[last].encode())
-            best[last + 1], pieces[last + 1] = top, count
-        return pieces[n]
+            if not alone and (top is None or best[last] + self.unknown > top):
+                top, count = best[last] + self.unknown, pieces[last] + len(character.encode())
+            best.append(top)
+            pieces.append(count)
+        return pieces[-1]
 
     def counts(self, distinct: list[str]) -> np.ndarray:
-        if len(self.known) > MOST_CACHED_WORDS:
+        if self.kept > MOST_KEPT:
             self.known.clear()
-        known = self.known
-        for word in distinct:
-            if word not in known:
-                known[word] = self.count(WORD_START + word)
-        return np.fromiter((known[word] for word in distinct), np.int64, len(distinct))
+            self.kept = 0
+        found = np.zeros(len(distinct), np.int64)
+        for i, word in enumerate(distinct):
+            count = self.known.get(word)
+            if count is None:
+                count = self.count(WORD_START + word)
+                if len(word) <= LONGEST_KEPT:
+                    self.known[word] = count
+                    self.kept += len(word)
+            found[i] = count
+        return found
 
 
 def count_tokens(docs: DataFrame, pieces: list[tuple[str, float]], text: str = "text", keep=None) -> DataFrame:
