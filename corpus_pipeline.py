@@ -21,9 +21,10 @@ from tierframe.llm import benchmark_overlap, language_id, simhash_groups, source
 from tierframe.session import new_state_dir
 from tierframe.tables import read_table
 
-#: Characters from which a text's language score is trusted, and the least score to stay.
+#: Characters from which a text's likeness to known languages is trusted, and the least
+#: likeness to stay.
 LONG_TEXT = 200
-LEAST_SURE = 0.8
+LEAST_LIKE = 0.6
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,16 +39,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters, and longer ones that are like no known language.
 
-    Of held-out documents of LONG_TEXT characters or more, clean ones score above
-    LEAST_SURE and texts in other languages mostly below it; shorter ones can't be told
-    apart by their score.  Where no document has a language, all of them stay.
+    Held-out documents of LONG_TEXT characters or more lie above LEAST_LIKE, those that
+    mix known languages too, and texts in other scripts or languages mostly below it;
+    shorter ones can't be told apart.  Where no document has a language, all stay.
     """
     model = language_id.fit_languages(docs, "doc_id", "text", "lang")
     if not model.languages:
         return docs
     named = docs.select(F.struct("*").alias("doc"), "text")
     found = language_id.identify_languages(named, model, keep=["doc"])
-    known = (F.col("lang_pred") != language_id.UNKNOWN) & ((F.col("score") >= LEAST_SURE) | (F.length("doc.text") < LONG_TEXT))
+    known = (F.col("lang_pred") != language_id.UNKNOWN) & ((F.col("likeness") >= LEAST_LIKE) | (F.length("doc.text") < LONG_TEXT))
     return found.where(known).select("doc.*")
 
 

@@ -53,13 +53,14 @@ def test_no_text_is_lost_without_languages_or_unique_ids(spark, sf001):
     assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, "quite another text"), (7, first), (7, second)]
 
 
-def test_language_scores_keep_clean_documents(spark, sf001):
+def test_unknown_languages_go_and_clean_documents_stay(spark, sf001):
     """Held-out documents stay; long texts in a language that none is in go."""
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
     foreign = "人人生而自由，在尊严和权利上一律平等。他们赋有理性和良心，并应以兄弟关系的精神相对待。" * 5
     new = docs.where("doc_id % 5 = 0").withColumn("lang", F.lit(None).cast("string"))
-    strange = spark.createDataFrame([(-1, foreign, None, "s", 0), (-2, foreign[:30], None, "s", 0)], docs.schema)
+    mixed = " ".join(r.text[:400] for r in docs.where("lang in ('de', 'fr') and length(text) > 400").orderBy("lang", "doc_id").limit(400).collect()[::399])
+    strange = spark.createDataFrame([(-1, foreign, None, "s", 0), (-2, foreign[:30], None, "s", 0), (-3, mixed, None, "s", 0)], docs.schema)
     kept = corpus_pipeline.keep_known_languages(spark, docs.where("doc_id % 5 != 0").unionByName(new).unionByName(strange), sf001)
     ids = {r.doc_id for r in kept.select("doc_id").collect()}
-    assert -1 not in ids and -2 in ids
-    assert len(ids) - 1 >= 0.998 * docs.count()
+    assert -1 not in ids and {-2, -3} <= ids
+    assert len(ids) - 2 >= docs.count() - 1

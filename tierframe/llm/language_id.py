@@ -29,6 +29,10 @@ TRAINING_DOCUMENTS = 1000
 ALL_DOCUMENTS = 16_000
 STEPS = 200
 UNKNOWN = "und"
+#: A feature is usual in a language if it makes this much of a text's on average; less
+#: will do where a language is learned from fewer texts than the second number.
+USUAL = 0.02
+FEW_TEXTS = 50
 
 #: Language families by ISO 639-1 code.  Any other language is a family of its own.
 FAMILIES = {
@@ -98,6 +102,10 @@ class LanguageModel:
         self.families: dict[str, list[str]] = {}
         for language in self.languages:
             self.families.setdefault(family_of(language), []).append(language)
+        self.usual = np.zeros(FEATURES, bool)
+        for language in self.languages:
+            own = rows[languages == language]
+            self.usual |= own.mean(axis=0) > USUAL * min(1, len(own) / FEW_TEXTS)
         family = np.array([family_of(x) for x in languages])
         self.machines: dict[tuple[str, str], np.ndarray] = {}
         self._fit(rows, family, list(self.families))
@@ -163,11 +171,12 @@ def fit_languages(docs: DataFrame, doc_id: str, text: str, language: str, docume
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text", keep=None) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score`` (how surely its closest decision
-    was made, 0 to 1).
+    """``docs`` with ``lang_pred``, ``score`` (how surely its closest decision was made,
+    0 to 1) and ``likeness`` (how much of the text is made of letter sequences that are
+    usual in a known language, 0 to 1; high for texts that mix such languages too).
 
-    A null text or one without letters is ``und`` with score 0, as is every text
-    if the model knows no language.  Columns of ``docs`` with these names are
+    A null text or one without letters is ``und`` with score and likeness 0, as is every
+    text if the model knows no language.  Columns of ``docs`` with these names are
     replaced; repeated rows are identified each.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -175,13 +184,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     def compute(texts: pa.Array) -> list[pa.Array]:
         known = shared.value
         if not known.languages:
-            return [pa.array([UNKNOWN] * len(texts)), pa.array(np.zeros(len(texts)))]
-        language, sure = known.predict(letter_features(texts))
+            return [pa.array([UNKNOWN] * len(texts)), *[pa.array(np.zeros(len(texts)))] * 2]
+        rows = letter_features(texts)
+        language, sure = known.predict(rows)
         spoken = has_letter(texts)
         names = np.array([*known.languages, UNKNOWN], object)[np.where(spoken, language, len(known.languages))]
-        return [pa.array(names.tolist(), pa.string()), pa.array(np.where(spoken, sure, 0.0).astype(np.float64))]
+        like = np.where(spoken, rows**2 @ known.usual, 0)
+        return [pa.array(names.tolist(), pa.string()), pa.array(np.where(spoken, sure, 0.0).astype(np.float64)), pa.array(like.astype(np.float64))]
 
-    return add_columns(docs, text, "lang_pred string, score double", compute, keep)
+    return add_columns(docs, text, "lang_pred string, score double, likeness double", compute, keep)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
