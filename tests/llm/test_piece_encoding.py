@@ -89,6 +89,10 @@ def test_odd_rows(spark, model):
     )
     # The sign in front goes with the first space, the second space with the letter.
     assert next(r.token_starts for r in got if r.doc_id == 3) == [0, 1, 4, 5, 8, 9, 10]
+    both = encode_texts(docs, model, with_decoded=True).select("token_ids", "decoded").collect()
+    assert sorted(both) == sorted((r.token_ids, r.decoded) for r in got)
+    odd = spark.createDataFrame([(None,), ([],), (got[0].token_ids,)], "token_ids array<int>")
+    assert {r.decoded for r in decode_tokens(odd, model).collect()} == {"", got[0].decoded}
     none = encode_texts(docs.where("false"), model, keep=["doc_id"])
     assert none.columns == ["doc_id", "token_ids", "token_starts"] and decode_tokens(none, model).collect() == []
 

@@ -35,7 +35,8 @@ WORD_START = "▁"
 #: all when they add up to more than the second number.
 LONGEST_KEPT = 64
 MOST_KEPT = 1 << 22
-#: Tokens that a task turns into Python objects at a time.
+#: Bytes of text, and tokens, that a task works on at a time.
+SLICE_BYTES = 1 << 19
 SLICE_TOKENS = 1 << 18
 
 _USER_DEFINED = sentencepiece_model_pb2.ModelProto.SentencePiece.USER_DEFINED
@@ -208,24 +209,31 @@ class PieceEncoder:
         starts[firsts[1:] - 1] = origin[bounds[1:] + np.arange(len(texts))]
         return all_ids, starts, firsts
 
+    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        """The text that the library makes of each run of ``ids`` between two bounds."""
+        return pa.array([self.library.decode(ids[a:b].tolist()) if b > a else "" for a, b in zip(bounds, bounds[1:])], pa.string())
 
-def encode_texts(docs: DataFrame, model: bytes, text: str = "text", keep=None) -> DataFrame:
+
+def encode_texts(docs: DataFrame, model: bytes, text: str = "text", keep=None, with_decoded: bool = False) -> DataFrame:
     """``docs`` with ``token_ids`` and ``token_starts``, the byte of the UTF-8 text at
     which each token starts.  A token ends where the next one starts.
 
     The ids are those of the SentencePiece library without sampling, with the end id
     alone added; it starts where the last token ends.  A character split into byte
-    tokens belongs to their last one.  A null or empty text has the end id only.  Columns
-    of ``docs`` with these names are replaced; repeated rows are encoded each.  ``model``
-    is the content of a model file; it is broadcast.
+    tokens belongs to their last one.  A null or empty text has the end id only.
+
+    ``with_decoded`` adds ``decoded``, the text that the ids decode to, which saves a pass
+    of ``decode_tokens``.  Columns of ``docs`` with these names are replaced; repeated rows
+    are encoded each.  ``model`` is the content of a model file; it is broadcast.
     """
     shared = docs.sparkSession.sparkContext.broadcast(PieceEncoder(model))
 
     def compute(texts: pa.Array) -> list[pa.Array]:
         ids, starts, bounds = shared.value.encode([value or "" for value in texts.to_pylist()])
-        return [lists(ids, bounds), lists(starts, bounds)]
+        return [lists(ids, bounds), lists(starts, bounds)] + ([shared.value.decode(ids, bounds)] if with_decoded else [])
 
-    return add_columns(docs, text, "token_ids array<int>, token_starts array<int>", compute, keep)
+    new = "token_ids array<int>, token_starts array<int>" + (", decoded string" if with_decoded else "")
+    return add_columns(docs, text, new, compute, keep, SLICE_BYTES)
 
 
 def decode_tokens(encoded: DataFrame, model: bytes, token_ids: str = "token_ids") -> DataFrame:
@@ -241,13 +249,11 @@ def decode_tokens(encoded: DataFrame, model: bytes, token_ids: str = "token_ids"
     def run(batches):
         for batch in batches:
             column = batch.column(batch.schema.get_field_index(token_ids))
-            ends = np.cumsum(column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-            start = 0
+            bounds = np.append(0, np.cumsum(column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)))
+            ids, start = column.flatten().to_numpy(), 0
             while start < len(batch):
-                done = ends[start - 1] if start else 0
-                stop = max(start + 1, int(np.searchsorted(ends, done + SLICE_TOKENS, side="right")))
-                ids = [value or [] for value in column.slice(start, stop - start).to_pylist()]
-                texts = pa.array([shared.value.library.decode(value) if value else "" for value in ids], pa.string())
+                stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + SLICE_TOKENS, side="right")) - 1)
+                texts = shared.value.decode(ids, bounds[start : stop + 1])
                 yield pa.RecordBatch.from_arrays([*batch.slice(start, stop - start).columns, texts], names=schema.names)
                 start = stop
 
@@ -263,8 +269,8 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     """
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], MODEL_FILE), "rb") as file:
         model = file.read()
-    encoded = encode_texts(read_table(spark, data_dir, "documents"), model, keep=["doc_id"]).drop("token_starts")
-    return decode_tokens(encoded, model).select(
+    encoded = encode_texts(read_table(spark, data_dir, "documents"), model, keep=["doc_id"], with_decoded=True)
+    return encoded.select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
