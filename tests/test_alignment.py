@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, duckdb_rows
 from tierframe.operators import alignment as al
 from tierframe.plans import alignment_jobs as jobs
 
@@ -148,3 +150,25 @@ def test_exported_grids_hold_or_report_every_interval(spark, sf001, scratch_dir)
     assert sizes[0] == sizes[2] == sizes[1] - removed.count()
     words = spark.read.parquet(f"{sf001}/aligned_words.parquet").where("source <> 'nfa' and text not in ('', 'sil')")
     assert sizes[3] == words.select("word_id").distinct().count()
+
+    # Every utterance has the times of the words said from its start to the next one's, but
+    # for the step that lets a tier take it and for those that took in a removed one.
+    _, said = duckdb_rows("SELECT recording_id, seq, CAST(round(start_s * 1000000) AS BIGINT), CAST(round(end_s * 1000000) AS BIGINT), text FROM asr_segments", sf001)
+    _, spoken = duckdb_rows(
+        "SELECT DISTINCT word_id, recording_id, CAST(round(start_s * 1000000) AS BIGINT) AS s, source, seq, "
+        "s + CAST(round(duration_s * 1000000) AS BIGINT) FROM aligned_words WHERE source <> 'nfa' AND text NOT IN ('', 'sil')", sf001)
+    utterances, words_of = defaultdict(list), defaultdict(list)
+    for recording, seq, start, end, text in said:
+        utterances[recording].append((start, seq, end, text))
+    for _, recording, start, source, seq, end in spoken:
+        earlier = [u for u in utterances[recording] if u[0] <= start]
+        if earlier:
+            words_of[recording, max(earlier)[1]].append((start, source, seq, end))
+    expected = defaultdict(list)
+    for recording, own in utterances.items():
+        for start, seq, end, text in own:
+            heard = sorted(words_of[recording, seq])
+            expected[recording, text, heard[-1][3] if heard else end].append(heard[0][0] if heard else start)
+    rows = grid.where("tier_idx = 0").collect()
+    changed = [r for r in rows if not any(0 <= r.start_us - start <= 1000 for start in expected[r.recording_id, r.text, r.end_us])]
+    assert len(changed) <= removed.count() < len(rows) / 2
