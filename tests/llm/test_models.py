@@ -8,13 +8,15 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tierframe.llm import language_id
+from tierframe.llm.arrow_text import NOT_SPACE, words
 from tierframe.llm.language_id import document_languages, fit_languages, identify_languages
 from tierframe.llm.nearest_vectors import PROJECTIONS, Cell, chi_square_limit, nearest_vectors
-from tierframe.llm.neural_lm import LogBilinearModel, score_texts, text_probabilities
+from tierframe.llm.neural_lm import MODEL_WORDS, LogBilinearModel, count_words, read_vocabulary, score_texts, text_probabilities
 from tierframe.llm.toxicity import document_toxicity, fit_toxicity, score_toxicity
 
 LOWER = {c: c + 32 for c in range(65, 91)}
@@ -40,12 +42,35 @@ def test_probabilities_against_counts(spark, sf001):
 
 
 def test_model_probabilities_sum_to_one():
-    model = LogBilinearModel.start(np.arange(300.0))
+    bounds = np.array([0, 1, 8, 10])
+    model = LogBilinearModel.start(np.arange(300.0), np.arange(1.0, 11), bounds)
     rng = np.random.default_rng(1)
-    model.parameters += rng.normal(0, 0.3, model.parameters.shape).astype(np.float32)
+    for part in (model.parameters, model.members):
+        part += rng.normal(0, 0.3, part.shape).astype(np.float32)
     every = np.arange(300)
     for a, b in [(0, 0), (5, 250), (299, 1)]:
         assert np.exp(model.log_probability(np.full(300, a), np.full(300, b), every)).sum() == pytest.approx(1, abs=1e-3)
+    model.with_normalisers()
+    for kind, (start, stop) in enumerate(zip(bounds[:-1], bounds[1:])):
+        inside = np.arange(start, stop)
+        chances = np.exp(model.word_log_probability(np.full(len(inside), 7), np.full(len(inside), kind), inside))
+        assert chances.sum() == pytest.approx(1, abs=1e-3)
+
+
+def test_words_of_a_class_have_vectors(spark):
+    """Made-up texts in which the word before decides between two words of one class."""
+    pairs = ["red apple-ing", "blue stone-ing"]
+    filler = " ".join(f"w{i}" for i in range(MODEL_WORDS))
+    rows = [(i, f"{filler} " * 4 if i < 100 else f"{pairs[i % 2]} {pairs[i % 2]}") for i in range(400)]
+    rows += [(1000, "red apple-ing"), (1001, "red stone-ing"), (1002, "red unseen-ing")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(2)
+    vocabulary = read_vocabulary(count_words(docs.where("doc_id < 1000")))
+    place, kind, _ = vocabulary.classify(words(pa.array(["apple-ing stone-ing unseen-ing w7"]), NOT_SPACE))
+    member, rarer = vocabulary.members(place, kind)
+    assert kind[0] == kind[1] == kind[2] >= MODEL_WORDS > kind[3]
+    assert len(set(member[:3])) == 3 and member[3] == -1 and rarer.tolist() == [False, False, True, False]
+    score = {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") < 1000).where("doc_id >= 1000").collect()}
+    assert score[1000] > score[1001] > score[1002]
 
 
 def test_odd_texts_have_probabilities(spark):

@@ -1,19 +1,25 @@
 """Scoring texts with a log-bilinear neural language model.
 
-The model predicts each word from the two before it: their vectors, each
-multiplied by a matrix of its place, add up to a predicted vector, whose product
-with a word's output vector plus its bias is the word's score.  It has a class for
-each of the most frequent words and for the end of a text; all other words fall
-into classes by their last letters, and inside such a class a word has its share of
-the class's smoothed counts.
+The model predicts a word in two steps: first its class, then the word within it.
+
+*Class*: the vectors of the two words before, each multiplied by a matrix of its
+place, add up to a predicted vector, whose product with a class's output vector plus
+its bias is the class's score.  Each of the most frequent words and the end of a text
+is a class of its own; all other words fall into classes by their last letters.
+
+*Word*: every word seen MODEL_COUNT times or more has an output vector of its own, so
+their number grows with the training texts.  Its product with the vector that the
+word before predicts is the word's score within its class.  A class's rarer words
+share one such vector, and among them a word has its share of smoothed counts.
 
 *Training* is noise-contrastive: the model learns to tell real next words from
 words drawn by frequency, which needs no sum over the vocabulary.  Every task
 trains on all its texts from the same start, and the results are averaged.
 
-*Scoring* gives normalised probabilities.  As the score is a sum over places, the
-normaliser of every pair of preceding classes comes from one product of two
-matrices; after that, a token costs three lookups.
+*Scoring* gives normalised probabilities.  As the score of a class is a sum over
+places, the normaliser of every pair of preceding classes comes from one product of
+two matrices; so does that of every class's words after each preceding class.  After
+that, a token costs a few lookups and one product of two short vectors.
 
 Word counts cover all training texts.  Those of the most frequent words are
 broadcast (a fixed number of words), the others joined by word.
@@ -39,6 +45,8 @@ from tierframe.tables import read_table
 END = "\n"
 MODEL_WORDS = 1536
 ENDING_CLASSES = 512
+#: Words of the ending classes have their own vectors if training texts hold them this often.
+MODEL_COUNT = 50
 COMMON_WORDS = 1 << 18
 DIMENSIONS = 32
 NOISE_WORDS = 64
@@ -50,7 +58,9 @@ ROUNDS = 1
 #: Looking up words prepares the common words once per slice, so slices are larger here.
 SLICE_BYTES = 4 << 20
 SMOOTHING = 0.1
-_BLOBS_TO_DRIVER = 8
+#: Word vectors that are multiplied with all contexts at a time.
+_WORD_BLOCK = 4096
+_BLOBS_TO_DRIVER = 4
 
 
 def ending_class(found: Words) -> np.ndarray:
@@ -65,6 +75,25 @@ def with_ends(values: np.ndarray, bounds: np.ndarray, end: float) -> np.ndarray:
     return np.insert(values, bounds[1:], end)
 
 
+def add_by_row(change: np.ndarray, rows: np.ndarray, gradient: np.ndarray) -> None:
+    """Add each line of ``gradient`` to its row of ``change``; rows may repeat."""
+    order = np.argsort(rows.astype(np.uint16) if len(change) < 1 << 16 else rows, kind="stable")
+    ordered = rows[order]
+    firsts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+    change[ordered[firsts]] += np.add.reduceat(gradient[order], firsts, axis=0)
+
+
+def tell_from_noise(
+    guess: np.ndarray, predicted: np.ndarray, bias: np.ndarray, target: np.ndarray, drawn: np.ndarray, noise: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """How far the scores of real targets must rise and those of drawn ones change."""
+    log_noise = np.log(noise * NOISE_WORDS + 1e-12).astype(np.float32)
+    real = np.einsum("ij,ij->i", guess, predicted[target]) + bias[target] - log_noise[target]
+    false = guess @ predicted[drawn].T + (bias - log_noise)[drawn]
+    with np.errstate(over="ignore"):
+        return 1 / (1 + np.exp(real)), -1 / (1 + np.exp(-false))
+
+
 @dataclass
 class Vocabulary:
     """Common words with their training counts; the first are the model's."""
@@ -75,6 +104,13 @@ class Vocabulary:
     distinct: int
     class_counts: np.ndarray = field(default_factory=lambda: np.empty(0))
     class_words: np.ndarray = field(default_factory=lambda: np.empty(0))
+    #: The members of all ending classes, class by class: first one for the rarer words,
+    #: then each word with a vector.  Per member its count, per common word its member.
+    member_counts: np.ndarray = field(default_factory=lambda: np.empty(0))
+    member_bounds: np.ndarray = field(default_factory=lambda: np.zeros(ENDING_CLASSES + 1, np.int64))
+    member_of: np.ndarray = field(default_factory=lambda: np.empty(0, np.int32))
+    #: The smoothed count of all rarer words of each ending class, unseen ones included.
+    rarer_mass: np.ndarray = field(default_factory=lambda: np.empty(0))
 
     @property
     def model_words(self) -> int:
@@ -91,25 +127,65 @@ class Vocabulary:
         kind = np.where((place >= 0) & (place < self.model_words), place, MODEL_WORDS + ending_class(found))
         return place, kind.astype(np.int32), strings
 
+    def list_members(self) -> None:
+        """Give each frequent enough word of an ending class its place in the class."""
+        places = np.arange(self.model_words, len(self.common))
+        places = places[self.counts[places] >= MODEL_COUNT]
+        kind = self.classify(words(self.common.take(pa.array(places)), NOT_SPACE))[1] - MODEL_WORDS
+        places, kind = places[np.argsort(kind, kind="stable")], np.sort(kind)
+        sizes = np.bincount(kind, minlength=ENDING_CLASSES)
+        self.member_bounds = np.concatenate([[0], np.cumsum(sizes + 1)])
+        own = np.arange(len(places)) + kind + 1
+        modelled = np.bincount(kind, self.counts[places], ENDING_CLASSES)
+        rarer = self.class_counts[MODEL_WORDS:] - modelled
+        self.rarer_mass = rarer + SMOOTHING * (self.class_words[MODEL_WORDS:] - sizes + 1)
+        self.member_counts = np.zeros(self.member_bounds[-1])
+        self.member_counts[self.member_bounds[:-1]], self.member_counts[own] = self.rarer_mass, self.counts[places]
+        self.member_of = np.full(len(self.common), -1, np.int32)
+        self.member_of[places] = own
+
+    def members(self, place: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's member of its ending class (-1: a class of its own), and whether
+        that member stands for all rarer words."""
+        own = np.where(place >= 0, self.member_of[place], -1)
+        rarer = (kind >= MODEL_WORDS) & (own < 0)
+        return np.where(rarer, self.member_bounds[np.maximum(kind - MODEL_WORDS, 0)], own), rarer
+
     @cached_property
     def end(self) -> int:
         return self.common.index(END).as_py()
 
 
 class LogBilinearModel:
-    """Vectors and biases of a log-bilinear model over word classes."""
+    """Vectors and biases of a log-bilinear model over word classes and their words.
 
-    def __init__(self, parameters: np.ndarray, classes: int):
-        self.parameters, self.classes = parameters, classes
+    ``members`` has a line for each member of the ending classes, which lie between
+    ``bounds``: its vector and its bias.
+    """
+
+    def __init__(self, parameters: np.ndarray, members: np.ndarray, bounds: np.ndarray):
+        self.parameters, self.members, self.bounds = parameters, members, bounds
+        self.classes = len(parameters) - DIMENSIONS
 
     @classmethod
-    def start(cls, class_counts: np.ndarray) -> LogBilinearModel:
-        """Small random vectors, and biases that give the classes' frequencies."""
+    def start(cls, class_counts: np.ndarray, member_counts: np.ndarray, bounds: np.ndarray) -> LogBilinearModel:
+        """Small random vectors, and biases that give the frequencies of classes and words."""
         n, d = len(class_counts), DIMENSIONS
         rows = np.random.default_rng(0).normal(0, 0.1, (n + d, 2 * d + 1)).astype(np.float32)
         rows[:n, 2 * d] = np.log((class_counts + 1) / (class_counts + 1).sum())
         rows[n:, :d], rows[n:, d : 2 * d], rows[n:, 2 * d] = np.eye(d), np.eye(d), 0
-        return cls(rows, n)
+        members = np.zeros((len(member_counts), d + 1), np.float32)
+        members[:, d] = np.log(member_counts / np.repeat(np.add.reduceat(member_counts, bounds[:-1]), np.diff(bounds)))
+        return cls(rows, members, bounds)
+
+    def with_values(self, values: np.ndarray) -> LogBilinearModel:
+        """A model of the same shape with all ``values`` in a row, as ``values()`` gives them."""
+        cut = self.parameters.size
+        parts = values[:cut].reshape(self.parameters.shape), values[cut:].reshape(self.members.shape)
+        return LogBilinearModel(*(part.astype(np.float32) for part in parts), self.bounds)
+
+    def values(self) -> np.ndarray:
+        return np.concatenate([self.parameters.ravel(), self.members.ravel()])
 
     def parts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Input vectors, output vectors, biases and the matrices of both places."""
@@ -131,19 +207,74 @@ class LogBilinearModel:
         first, second, normaliser = self.tables
         return (first[before, target] + second[earlier, target] - normaliser[before, earlier]).astype(np.float64)
 
+    def word_context(self) -> np.ndarray:
+        """What each class predicts for the word after it, beyond what all classes do.
+
+        Without the common part, which the biases hold, the words' vectors are learned
+        more surely.
+        """
+        given, _, bias, near, _ = self.parts()
+        context, share = given @ near, np.exp(bias - bias.max())
+        return context - share / share.sum() @ context
+
+    def with_normalisers(self) -> LogBilinearModel:
+        """Add what each class predicts, and the logarithm of the sum over each ending
+        class's members after it.  Made once, both go to all tasks with the model.
+        """
+        context, d = self.word_context(), DIMENSIONS
+        found = np.full((self.classes, len(self.bounds) - 1), -np.inf, np.float32)
+        for kind, (start, stop) in enumerate(zip(self.bounds[:-1], self.bounds[1:])):
+            for at in range(start, stop, _WORD_BLOCK):
+                block = self.members[at : min(at + _WORD_BLOCK, stop)]
+                scores = context @ block[:, :d].T + block[:, d]
+                top = scores.max(axis=1)
+                total = np.log(np.exp(scores - top[:, None]).sum(axis=1)) + top
+                found[:, kind] = np.logaddexp(found[:, kind], total)
+        self.context_of_words, self.word_normalisers = context, found
+        return self
+
+    def word_log_probability(self, before: np.ndarray, kind: np.ndarray, member: np.ndarray) -> np.ndarray:
+        """Natural logarithm of each member's probability within its ending class."""
+        line = self.members[member]
+        score = np.einsum("ij,ij->i", self.context_of_words[before], line[:, :DIMENSIONS]) + line[:, DIMENSIONS]
+        return (score - self.word_normalisers[before, kind]).astype(np.float64)
+
+    def learn_words(self, before: np.ndarray, kind: np.ndarray, member: np.ndarray, noise: np.ndarray, rng, squares: np.ndarray) -> None:
+        """Noise-contrastive steps on the words of each ending class, with noise from that class.
+
+        The vectors that the words before predict stay as they are; ``learn`` trains them.
+        """
+        context, d = self.word_context(), DIMENSIONS
+        order = np.argsort(kind.astype(np.uint16), kind="stable")
+        cuts = np.searchsorted(kind[order], np.arange(len(self.bounds)))
+        for start, stop, first, last in zip(self.bounds[:-1], self.bounds[1:], cuts[:-1], cuts[1:]):
+            if stop - start < 2:
+                continue
+            own, past = self.members[start:stop], squares[start:stop]
+            chance = noise[start:stop] / noise[start:stop].sum()
+            steps = np.cumsum(chance)
+            for at in range(first, last, BATCH):
+                chosen = order[at : min(at + BATCH, last)]
+                guess, target = context[before[chosen]], member[chosen] - start
+                # Evenly spread draws: frequent words come up as often as they should.
+                drawn = np.searchsorted(steps, (np.arange(NOISE_WORDS) + rng.random()) / NOISE_WORDS)
+                drawn = np.minimum(drawn, stop - start - 1)
+                up, down = tell_from_noise(guess, own[:, :d], own[:, d], target, drawn, chance)
+                change = np.zeros_like(own)
+                add_by_row(change, target, np.column_stack([up[:, None] * guess, up]))
+                add_by_row(change, drawn, np.column_stack([down.T @ guess, down.sum(axis=0)]))
+                past += change**2
+                own += LEARNING_RATE * change / np.sqrt(past)
+
     def learn(self, before: np.ndarray, earlier: np.ndarray, target: np.ndarray, noise: np.ndarray, rng, squares: np.ndarray) -> None:
         """One noise-contrastive step on a batch; ``noise`` has the classes'
         probabilities as noise and ``squares`` the gradients' past squares."""
         n, d = self.classes, DIMENSIONS
         given, predicted, bias, near, far = self.parts()
         drawn = rng.choice(n, NOISE_WORDS, p=noise)
-        log_noise = np.log(noise * NOISE_WORDS + 1e-12).astype(np.float32)
         one, two = given[before], given[earlier]
         guess = one @ near + two @ far
-        real = np.einsum("ij,ij->i", guess, predicted[target]) + bias[target] - log_noise[target]
-        false = guess @ predicted[drawn].T + (bias - log_noise)[drawn]
-        with np.errstate(over="ignore"):
-            up, down = 1 / (1 + np.exp(real)), -1 / (1 + np.exp(-false))
+        up, down = tell_from_noise(guess, predicted, bias, target, drawn, noise)
         to_guess = up[:, None] * predicted[target] + down @ predicted[drawn]
         change = np.zeros_like(self.parameters)
         for rows, gradient, columns in (
@@ -152,10 +283,7 @@ class LogBilinearModel:
             (target, np.column_stack([up[:, None] * guess, up]), slice(d, 2 * d + 1)),
             (drawn, np.column_stack([down.T @ guess, down.sum(axis=0)]), slice(d, 2 * d + 1)),
         ):
-            order = np.argsort(rows.astype(np.uint16), kind="stable")
-            ordered = rows[order]
-            firsts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-            change[ordered[firsts], columns] += np.add.reduceat(gradient[order], firsts, axis=0)
+            add_by_row(change[:, columns], rows, gradient)
         change[n:, :d], change[n:, d : 2 * d] = one.T @ to_guess, two.T @ to_guess
         squares += change**2
         self.parameters += LEARNING_RATE * change / np.sqrt(squares)
@@ -216,6 +344,7 @@ def read_vocabulary(counts: DataFrame) -> Vocabulary:
     found.class_counts, found.class_words = np.zeros(found.classes), np.zeros(found.classes)
     for kind, count, size in rows.groupBy("kind").agg(F.sum("count"), F.count("*")).collect():
         found.class_counts[kind], found.class_words[kind] = count, size
+    found.list_members()
     return found
 
 
@@ -228,7 +357,7 @@ def train_model(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", rou
     """
     spark = docs.sparkSession
     words_of = spark.sparkContext.broadcast(vocabulary)
-    model = LogBilinearModel.start(vocabulary.class_counts)
+    model = LogBilinearModel.start(vocabulary.class_counts, vocabulary.member_counts, vocabulary.member_bounds)
     noise = (vocabulary.class_counts + 1) / (vocabulary.class_counts + 1).sum()
     schema = "weight double, parameters binary"
 
@@ -246,29 +375,35 @@ def train_model(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", rou
             yield blob(weight, total / weight)
 
     for _ in range(rounds):
-        initial = spark.sparkContext.broadcast(model.parameters)
+        initial = spark.sparkContext.broadcast(model)
 
         def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own = LogBilinearModel(initial.value.copy(), len(noise))
-            rng, squares, tokens = np.random.default_rng(1), np.full_like(own.parameters, FIRST_SQUARES), 0
+            own, known = initial.value.with_values(initial.value.values()), words_of.value
+            rng, tokens = np.random.default_rng(1), 0
+            squares, word_squares = (np.full_like(part, FIRST_SQUARES) for part in (own.parameters, own.members))
             for batch in batches:
                 for start, stop in slices(batch.column(0), SLICE_BYTES):
                     found = words(batch.column(0).slice(start, stop - start), NOT_SPACE)
-                    seen = contexts(words_of.value.classify(found)[1], found.bounds, words_of.value.end)
+                    place, kind, _ = known.classify(found)
+                    seen = contexts(kind, found.bounds, known.end)
                     order = rng.permutation(len(seen[0]))
                     for at in range(0, len(order), BATCH):
                         own.learn(*(part[order[at : at + BATCH]] for part in seen), noise, rng, squares)
+                    member = with_ends(known.members(place, kind)[0], found.bounds, -1)
+                    inside = np.flatnonzero(member >= 0)
+                    before, _, target = (part[inside] for part in seen)
+                    own.learn_words(before, target - MODEL_WORDS, member[inside], known.member_counts, rng, word_squares)
                     tokens += len(order)
             if tokens:
-                yield blob(tokens, own.parameters)
+                yield blob(tokens, own.values())
 
         learned = map_batches(docs.select(text), train, schema)
         shares = map_batches(learned.repartition(_BLOBS_TO_DRIVER), average, schema).collect()
         weight = sum(share.weight for share in shares)
         if weight:
             total = sum(share.weight * np.frombuffer(share.parameters, np.float32).astype(np.float64) for share in shares)
-            model = LogBilinearModel((total / weight).astype(np.float32).reshape(model.parameters.shape), len(noise))
-    return model
+            model = model.with_values(total / weight)
+    return model.with_normalisers()
 
 
 def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -307,8 +442,12 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
         if model:
             before, earlier, target = contexts(kind, found.bounds, end)
             chance = model.log_probability(before, earlier, target) / np.log(10)
-            mass = np.log10(known.class_counts + SMOOTHING * (known.class_words + 1))
-            inner = with_ends(np.where(kind >= MODEL_WORDS, np.where(rare, 0.0, counted[place]) - mass[kind], 0.0), found.bounds, 0.0)
+            member, rarer = known.members(place, kind)
+            inner = np.where(rarer, np.where(rare, 0.0, counted[place]) - np.log10(known.rarer_mass)[np.maximum(kind - MODEL_WORDS, 0)], 0.0)
+            inside = np.flatnonzero(member >= 0)
+            after = np.delete(before, tokens[1:] - 1)[inside]
+            inner[inside] += model.word_log_probability(after, kind[inside] - MODEL_WORDS, member[inside]) / np.log(10)
+            inner = with_ends(inner, found.bounds, 0.0)
         else:
             chance, inner = frequency - all_mass, np.zeros(len(frequency))
         sums = [np.add.reduceat(part, tokens[:-1]) for part in (frequency - all_mass, chance + inner)]
