@@ -27,6 +27,7 @@ broadcast (a fixed number of words), the others joined by word.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -59,8 +60,12 @@ ROUNDS = 1
 SLICE_BYTES = 4 << 20
 SMOOTHING = 0.1
 #: Word vectors that are multiplied with all contexts at a time.
-_WORD_BLOCK = 4096
-_BLOBS_TO_DRIVER = 4
+_WORD_BLOCK = 512
+#: Tokens whose words are learned at a time, so that each class gets a fair number.
+_WORD_TOKENS = 1 << 20
+#: Parameters are averaged in pieces of this many numbers, first over groups of tasks.
+_PIECE = 1 << 19
+_TASK_GROUPS = 8
 
 
 def ending_class(found: Words) -> np.ndarray:
@@ -352,27 +357,27 @@ def train_model(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", rou
     """Train on all texts: in each round every task learns from its own, and the
     parameters are averaged by the tokens they were learned from.
 
-    The averages are made on the executors in two steps; the driver gets a fixed
-    number of parameter sets.
+    The averages are made on the executors, piece by piece in two steps; the driver
+    gets one set of parameters.
     """
     spark = docs.sparkSession
     words_of = spark.sparkContext.broadcast(vocabulary)
     model = LogBilinearModel.start(vocabulary.class_counts, vocabulary.member_counts, vocabulary.member_bounds)
     noise = (vocabulary.class_counts + 1) / (vocabulary.class_counts + 1).sum()
-    schema = "weight double, parameters binary"
+    schema = "piece int, weight double, parameters binary"
 
-    def blob(weight: float, parameters: np.ndarray) -> pa.RecordBatch:
-        arrays = [pa.array([float(weight)]), pa.array([parameters.astype(np.float32).tobytes()], pa.binary())]
-        return pa.RecordBatch.from_arrays(arrays, names=["weight", "parameters"])
+    def pieces(found: Iterable[tuple[int, float, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        for piece, weight, values in found:
+            arrays = [pa.array([piece], pa.int32()), pa.array([float(weight)]), pa.array([values.astype(np.float32).tobytes()], pa.binary())]
+            yield pa.RecordBatch.from_arrays(arrays, names=["piece", "weight", "parameters"])
 
     def average(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weight, total = 0.0, 0.0
+        weights, totals = Counter(), {}
         for batch in batches:
-            for tokens, parameters in zip(batch.column(0).to_pylist(), batch.column(1)):
-                weight += tokens
-                total = total + tokens * np.frombuffer(parameters.as_buffer(), np.float32).astype(np.float64)
-        if weight:
-            yield blob(weight, total / weight)
+            for piece, tokens, values in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+                weights[piece] += tokens
+                totals[piece] = totals.get(piece, 0.0) + tokens * np.frombuffer(values.as_buffer(), np.float32).astype(np.float64)
+        yield from pieces((piece, weights[piece], total / weights[piece]) for piece, total in totals.items())
 
     for _ in range(rounds):
         initial = spark.sparkContext.broadcast(model)
@@ -380,6 +385,7 @@ def train_model(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", rou
         def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own, known = initial.value.with_values(initial.value.values()), words_of.value
             rng, tokens = np.random.default_rng(1), 0
+            waiting, n_waiting = [], 0
             squares, word_squares = (np.full_like(part, FIRST_SQUARES) for part in (own.parameters, own.members))
             for batch in batches:
                 for start, stop in slices(batch.column(0), SLICE_BYTES):
@@ -391,18 +397,23 @@ def train_model(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", rou
                         own.learn(*(part[order[at : at + BATCH]] for part in seen), noise, rng, squares)
                     member = with_ends(known.members(place, kind)[0], found.bounds, -1)
                     inside = np.flatnonzero(member >= 0)
-                    before, _, target = (part[inside] for part in seen)
-                    own.learn_words(before, target - MODEL_WORDS, member[inside], known.member_counts, rng, word_squares)
+                    waiting.append(np.stack([seen[0][inside], seen[2][inside] - MODEL_WORDS, member[inside]]))
+                    n_waiting += len(inside)
+                    if n_waiting >= _WORD_TOKENS:
+                        own.learn_words(*np.concatenate(waiting, axis=1), known.member_counts, rng, word_squares)
+                        waiting, n_waiting = [], 0
                     tokens += len(order)
             if tokens:
-                yield blob(tokens, own.values())
+                own.learn_words(*np.concatenate(waiting or [np.empty((3, 0), np.int32)], axis=1), known.member_counts, rng, word_squares)
+                values = own.values()
+                yield from pieces((at // _PIECE, tokens, values[at : at + _PIECE]) for at in range(0, len(values), _PIECE))
 
         learned = map_batches(docs.select(text), train, schema)
-        shares = map_batches(learned.repartition(_BLOBS_TO_DRIVER), average, schema).collect()
-        weight = sum(share.weight for share in shares)
-        if weight:
-            total = sum(share.weight * np.frombuffer(share.parameters, np.float32).astype(np.float64) for share in shares)
-            model = model.with_values(total / weight)
+        grouped = learned.withColumn("task_group", F.spark_partition_id() % _TASK_GROUPS)
+        by_group = map_batches(grouped.repartition("piece", "task_group").drop("task_group"), average, schema)
+        averages = map_batches(by_group.repartition("piece"), average, schema).orderBy("piece").collect()
+        if averages:
+            model = model.with_values(np.concatenate([np.frombuffer(row.parameters, np.float32) for row in averages]))
     return model.with_normalisers()
 
 
