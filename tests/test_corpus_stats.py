@@ -42,6 +42,16 @@ def test_approx_distinct_within_five_percent(spark, sf001):
         assert abs(est - n_types) <= 0.05 * n_types
 
 
+def test_short_recordings_have_exact_word_types(spark, scratch_dir):
+    """Made-up recordings: a sketch of few types is a short list of them, so it counts exactly."""
+    words = spark.range(40 * 150).selectExpr(
+        "id AS word_id", "concat('r', id % 40) AS recording_id", "'nfa' AS source", "id AS seq", "id / 2D AS start_s",
+        "0.5D AS duration_s", "concat('w', id) AS text", "0.5D AS conf", "timestamp'2024-01-01' AS loaded_at")
+    words.write.parquet(f"{scratch_dir}/aligned_words.parquet")
+    rows = jobs.approx_distinct_word_types(spark, scratch_dir).collect()
+    assert [(r.n_types, r.n_words) for r in rows] == [(150, 150)] * 40
+
+
 def test_duration_quantiles_within_one_percent_rank(spark, sf001):
     got = {r.condition: r for r in jobs.utterance_duration_quantiles(spark, sf001).collect()}
     _, rows = duckdb_rows(

@@ -6,6 +6,8 @@ for DuckDB; approximate jobs are tested against exact counts instead.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -62,12 +64,18 @@ def speech_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_word_types(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct lower-cased word types per recording and source
-    (HyperLogLog++, merged map-side), with the exact number of distinct rows."""
+    (HyperLogLog sketches), with the exact number of distinct rows.
+
+    ``rsd`` is the relative standard deviation of an estimate.  A sketch starts small
+    and grows with the types it has seen, so many short recordings take little memory.
+    """
     words = aligner_words(read_table(spark, data_dir, "aligned_words")).where(
         ~F.col("text").isin("sil", "<unk>", "")
     )
+    # A sketch of 2^k registers deviates by 1.04 / sqrt(2^k).
+    registers = min(max(math.ceil(2 * math.log2(1.04 / rsd)), 4), 21)
     return words.groupBy("recording_id", "source").agg(
-        F.approx_count_distinct(lower_chars(F.col("text")), rsd).alias("n_types"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(lower_chars(F.col("text")), registers)).alias("n_types"),
         F.count(F.lit(1)).alias("n_words"),
     )
 
