@@ -143,3 +143,18 @@ def test_staged_corpus_holds_the_audio(spark, sf0001, scratch_dir):
                 assert file.read() == row.audio_source.encode() * 100_000
     report = spark.read.parquet(f"{scratch_dir}/out/_copied")
     assert {r.audio_target for r in report.where("not copied").collect()} == {r.audio_target for r in staged if r.audio_source == paths[0]}
+
+
+def test_long_contents_travel_in_pieces(spark, scratch_dir, monkeypatch):
+    """Made-up contents: one far longer than a piece, one empty, one missing."""
+    from tierframe.sinks import files
+
+    long = "año \U0001f600\r\n" * 5_000
+    written = []
+    monkeypatch.setattr(files, "write_lines", lambda lines, *a, _write=files.write_lines, **k: written.append(lines) or _write(lines, *a, **k))
+    contents = spark.createDataFrame([("a.json", long), ("b.json", ""), ("c.json", None)], "relative_path string, content string")
+    summary = {r.relative_path: (r.n_lines, r.n_bytes) for r in files.write_contents(contents, scratch_dir).collect()}
+    assert summary == {"a.json": (1, len(long.encode())), "b.json": (1, 0), "c.json": (1, 0)}
+    with open(f"{scratch_dir}/a.json", "rb") as file:
+        assert file.read() == long.encode()
+    assert max(len(r.line or "") for r in written[0].collect()) <= files.PIECE_CHARS
