@@ -158,3 +158,22 @@ def test_long_contents_travel_in_pieces(spark, scratch_dir, monkeypatch):
     with open(f"{scratch_dir}/a.json", "rb") as file:
         assert file.read() == long.encode()
     assert max(len(r.line or "") for r in written[0].collect()) <= files.PIECE_CHARS
+
+
+def test_an_interval_is_dealt_to_its_file_as_one_row(spark, scratch_dir, monkeypatch):
+    """Made-up tier with a gap, a quote and an overlap."""
+    from tierframe.sinks import files
+    from tierframe.sinks.textgrid import textgrid_lines, write_textgrids
+
+    rows = [("r", 0, 0, 0, 10, "a"), ("r", 0, 1, 20, 40, 'b "c"'), ("r", 0, 2, 30, 50, "d")]
+    rows = spark.createDataFrame(rows, "recording_id string, tier_idx int, seq long, start_us long, end_us long, text string")
+    tiers = spark.createDataFrame([("r", 0, "T"), ("r", 1, None)], "recording_id string, tier_idx int, tier string")
+    written = []
+    monkeypatch.setattr(files, "write_lines", lambda lines, *a, _write=files.write_lines, **k: written.append(lines) or _write(lines, *a, **k))
+    summary = write_textgrids(tiers, rows, scratch_dir).collect()
+    lines = [r.line or "" for r in textgrid_lines(tiers, rows).orderBy("line_no").collect()]
+    with open(f"{scratch_dir}/r.TextGrid", encoding="utf-8") as file:
+        assert file.read() == "".join(f"{line}\n" for line in lines)
+    assert [r.n_lines for r in summary] == [len(lines)]
+    # Four intervals of the first tier, one of the second, two of the third, three tier heads, one file head.
+    assert written[0].count() == 4 + 1 + 2 + 3 + 1
