@@ -172,3 +172,15 @@ def test_exported_grids_hold_or_report_every_interval(spark, sf001, scratch_dir)
     rows = grid.where("tier_idx = 0").collect()
     changed = [r for r in rows if not any(0 <= r.start_us - start <= 1000 for start in expected[r.recording_id, r.text, r.end_us])]
     assert len(changed) <= removed.count() < len(rows) / 2
+
+
+def test_aligned_textgrids_are_sorted_into_layers_once(spark, sf0001, scratch_dir, monkeypatch):
+    from tierframe.sinks import textgrid
+
+    def again(rows):
+        raise AssertionError("the tiers hold no overlaps any more")
+
+    monkeypatch.setattr(textgrid, "with_layers", again)
+    grid = jobs.export_aligned_textgrids(spark, sf0001, out_dir=scratch_dir)
+    summary = spark.read.parquet(f"{scratch_dir}/_manifest")
+    assert summary.count() == grid.select("recording_id").distinct().count() > 0
