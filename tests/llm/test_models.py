@@ -16,7 +16,7 @@ from tierframe.llm import language_id
 from tierframe.llm.arrow_text import NOT_SPACE, words
 from tierframe.llm.language_id import document_languages, fit_languages, identify_languages
 from tierframe.llm.nearest_vectors import PROJECTIONS, Cell, chi_square_limit, nearest_vectors
-from tierframe.llm.neural_lm import MODEL_WORDS, LogBilinearModel, count_words, read_vocabulary, score_texts, text_probabilities
+from tierframe.llm.neural_lm import MODEL_WORDS, LogBilinearModel, count_words, read_vocabulary, score_texts, text_probabilities, train_model
 from tierframe.llm.toxicity import document_toxicity, fit_toxicity, score_toxicity
 
 LOWER = {c: c + 32 for c in range(65, 91)}
@@ -73,6 +73,22 @@ def test_words_of_a_class_have_vectors(spark):
     assert score[1000] > score[1001] > score[1002]
 
 
+def test_small_partitions_train_together(spark):
+    """Each training task sends on all parameters, so their number must not follow the partitions'."""
+    sc = spark.sparkContext
+    docs = spark.range(400).select(F.concat(F.lit("some words and "), F.col("id").cast("string")).alias("text")).repartition(40)
+    vocabulary = read_vocabulary(count_words(docs))
+    sc.setJobGroup("training", "language model")
+    try:
+        train_model(docs, vocabulary)
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    tracker = sc.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup("training") for stage in tracker.getJobInfo(job).stageIds}
+    tasks = [info.numTasks for info in map(tracker.getStageInfo, stages) if info]
+    assert tasks and max(tasks) <= sc.defaultParallelism
+
+
 def test_odd_texts_have_probabilities(spark):
     rows = [(1, None), (2, ""), (3, "a b a b"), (3, "a b a b"), (4, "x " * 9000), (None, "a")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string").withColumn("score", F.lit("clash"))

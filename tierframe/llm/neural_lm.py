@@ -14,7 +14,9 @@ share one such vector, and among them a word has its share of smoothed counts.
 
 *Training* is noise-contrastive: the model learns to tell real next words from
 words drawn by frequency, which needs no sum over the vocabulary.  Every task
-trains on all its texts from the same start, and the results are averaged.
+trains on all its texts from the same start, and the results are averaged.  As each
+task sends on all parameters, there are only as many tasks as keep the cores busy,
+or give each of them TASK_TOKENS tokens to learn from.
 
 *Scoring* gives normalised probabilities.  As the score of a class is a sum over
 places, the normaliser of every pair of preceding classes comes from one product of
@@ -56,6 +58,8 @@ LEARNING_RATE = 0.1
 #: Keeps the first steps of rare classes small; gradients are sums over a batch.
 FIRST_SQUARES = 17.0
 ROUNDS = 1
+#: With more tokens than this for every core, further tasks train, each on at least so many.
+TASK_TOKENS = 1 << 25
 #: Looking up words prepares the common words once per slice, so slices are larger here.
 SLICE_BYTES = 4 << 20
 SMOOTHING = 0.1
@@ -361,6 +365,8 @@ def train_model(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", rou
     gets one set of parameters.
     """
     spark = docs.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    texts = docs.select(text).coalesce(cores * max(1, vocabulary.total // (cores * TASK_TOKENS)))
     words_of = spark.sparkContext.broadcast(vocabulary)
     model = LogBilinearModel.start(vocabulary.class_counts, vocabulary.member_counts, vocabulary.member_bounds)
     noise = (vocabulary.class_counts + 1) / (vocabulary.class_counts + 1).sum()
@@ -408,7 +414,7 @@ def train_model(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", rou
                 values = own.values()
                 yield from pieces((at // _PIECE, tokens, values[at : at + _PIECE]) for at in range(0, len(values), _PIECE))
 
-        learned = map_batches(docs.select(text), train, schema)
+        learned = map_batches(texts, train, schema)
         grouped = learned.withColumn("task_group", F.spark_partition_id() % _TASK_GROUPS)
         by_group = map_batches(grouped.repartition("piece", "task_group").drop("task_group"), average, schema)
         averages = map_batches(by_group.repartition("piece"), average, schema).orderBy("piece").collect()
