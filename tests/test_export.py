@@ -145,6 +145,38 @@ def test_staged_corpus_holds_the_audio(spark, sf0001, scratch_dir):
     assert {r.audio_target for r in report.where("not copied").collect()} == {r.audio_target for r in staged if r.audio_source == paths[0]}
 
 
+def test_staging_pairs_utterances_with_their_language_once(spark, scratch_dir, monkeypatch):
+    """Made-up tiers of a recording with audio, one without and one that is unknown, with
+    missing texts and a row that was delivered twice."""
+    times = [(0, 0, 10), (1, 20, 40), (2, 30, 50), (3, 60, 70)]
+    texts = {"a": ["hi", 'say "hola"', "si", None], "b": ["yes", "no", "", "well"], "c": ["oh", None, None, None]}
+    labels = {"a": ["English", "English", "Spanish", "English"], "b": ["English", "English", "Spanish", None], "c": ["English"] * 4}
+    rows = [
+        (f"{rec}{tier}{seq}", rec, tier, name, seq, start * 1_000_000, end * 1_000_000, said[rec][seq])
+        for rec in texts for tier, name, said in ((0, "Utterances", texts), (1, "Language", labels)) for seq, start, end in times
+    ]
+    columns = "interval_id string, recording_id string, tier_idx int, tier string, seq long, start_us long, end_us long, text string"
+    spark.createDataFrame([*rows, rows[0]], columns).write.parquet(f"{scratch_dir}/tier_intervals.parquet")
+    spark.createDataFrame([("a", "x/a.wav"), ("b", None)], "recording_id string, audio_path string").write.parquet(
+        f"{scratch_dir}/recordings.parquet"
+    )
+    given = []
+    monkeypatch.setattr(jobs, "textgrid_lines", lambda *a, _lines=jobs.textgrid_lines, **k: given.extend(a) or _lines(*a, **k))
+    staged = jobs.stage_aligner_corpus(spark, scratch_dir, out_dir=f"{scratch_dir}/out")
+    assert [df.inputFiles() for df in (staged, *given)] == [[], [], []]
+    assert sorted((r.textgrid_path, r.audio_target, r.n_utterances) for r in staged.collect()) == [
+        ("english/a.TextGrid", "english/a.wav", 2), ("spanish/a.TextGrid", "spanish/a.wav", 1),
+    ]
+    missing = spark.read.parquet(f"{scratch_dir}/out/_missing_audio").collect()
+    assert sorted(map(tuple, missing)) == [("English", "b"), ("English", "c")]
+    written = {r.relative_path: r.n_lines for r in spark.read.parquet(f"{scratch_dir}/out/_manifest").collect()}
+    # A file head, a tier head, and two utterances with a gap between or one after a gap.
+    assert written == {"english/a.TextGrid": 8 + 6 + 3 * 4, "spanish/a.TextGrid": 8 + 6 + 2 * 4}
+    with open(f"{scratch_dir}/out/english/a.TextGrid", encoding="utf-8") as file:
+        texts = [line.strip() for line in file if "text = " in line]
+    assert texts == ['text = "hi"', 'text = ""', 'text = "say ""hola"""']
+
+
 def test_long_contents_travel_in_pieces(spark, scratch_dir, monkeypatch):
     """Made-up contents: one far longer than a piece, one empty, one missing."""
     from tierframe.sinks import files
