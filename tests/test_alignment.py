@@ -118,6 +118,39 @@ def test_comparison_grid_matches_sql(spark, sf001):
     assert assert_same_rows(jobs.comparison_grid(spark, sf001), COMPARISON_SQL, sf001) > 0
 
 
+def test_comparison_tiers_are_put_in_order_once(spark, sf0001, monkeypatch):
+    from tierframe.operators import overlaps
+
+    def again(*args):
+        raise AssertionError("the numbered rows already know what they follow")
+
+    monkeypatch.setattr(overlaps, "_with_prev_times", again)
+    made = []
+    monkeypatch.setattr(al, "retime_utterances", lambda u, w, _retime=al.retime_utterances: made.append(w) or _retime(u, w))
+    assert jobs.comparison_grid(spark, sf0001).count() > 0
+    assert made[0].inputFiles() == []
+
+
+def test_ranks_come_with_the_row_before(spark):
+    """Rows of one recording over several blocks, of another, and without recording or place."""
+    from tierframe.operators.ordering import block_of, rank_in_order
+
+    rows = [("a", at, at * 10) for at in (0, 3, 9, 10, 11, 35, 70)] + [("b", 12, None), ("b", 40, 5), (None, 1, 7), ("a", None, 8)]
+    df = spark.createDataFrame(rows, "recording_id string, at long, end_us long").repartition(3)
+    given = (df, ["recording_id"], ["at"], block_of(F.col("at"), 10), "rank")
+    plain = {(r.recording_id, r.at): r["rank"] for r in rank_in_order(*given).collect()}
+    both = rank_in_order(*given, carry=["end_us"])
+    assert both.columns == [*df.columns, "prev_end_us", "rank"]
+    assert {(r.recording_id, r.at): r["rank"] for r in both.collect()} == plain
+    # A row without place comes first, without a rank of its own.
+    assert plain["a", 70] == 8 and plain[None, 1] is None and plain["a", None] is None
+    before = {(r.recording_id, r.at): r.prev_end_us for r in both.where("recording_id is not null and at is not null").collect()}
+    assert before == {
+        ("a", 0): 8, ("a", 3): 0, ("a", 9): 30, ("a", 10): 90, ("a", 11): 100, ("a", 35): 110, ("a", 70): 350,
+        ("b", 12): None, ("b", 40): None,
+    }
+
+
 def test_neural_aligner_tiers(spark, sf001):
     rows = jobs.ctm_to_nudged_tiers(spark, sf001)
     by_tier = {r.tier_idx: r.n for r in rows.groupBy("tier_idx").agg(F.count("*").alias("n")).collect()}
