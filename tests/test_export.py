@@ -209,3 +209,32 @@ def test_an_interval_is_dealt_to_its_file_as_one_row(spark, scratch_dir, monkeyp
     assert [r.n_lines for r in summary] == [len(lines)]
     # Four intervals of the first tier, one of the second, two of the third, three tier heads, one file head.
     assert written[0].count() == 4 + 1 + 2 + 3 + 1
+
+
+def test_intervals_in_start_order_are_placed_without_sorting_them_again(spark, scratch_dir, monkeypatch):
+    """Made-up tiers with overlaps, equal starts, gaps, missing texts and no length, whose numbers follow the starts."""
+    from tierframe.operators import gaps as filling
+    from tierframe.sinks.textgrid import textgrid_lines, write_textgrids
+
+    spans = [(0, 10), (5, 30), (5, 7), (8, 9), (30, 40), (50, 50), (60, 90), (61, 62), (62, 95), (95, 99)]
+    rows = [
+        (rec, tier, seq, start + tier, end + tier, None if seq == 4 else f'{rec}"{seq}')
+        for rec in "ab" for tier in (0, 1) for seq, (start, end) in enumerate(spans)
+    ]
+    rows = spark.createDataFrame(rows, "recording_id string, tier_idx int, seq long, start_us long, end_us long, text string")
+    tiers = [(rec, tier, name) for rec in "abc" for tier, name in ((0, "T"), (1, "U"), (2, "empty"))]
+    tiers = spark.createDataFrame(tiers, "recording_id string, tier_idx int, tier string")
+    expected = {}
+    for r in textgrid_lines(tiers, rows).orderBy("relative_path", "line_no").collect():
+        expected.setdefault(r.relative_path, []).append(f"{r.line or ''}\n")
+
+    def only_in_order(*args, weight=None, _rank=filling.rank_in_order, **more):
+        assert weight is not None, "the intervals are in order by their numbers"
+        return _rank(*args, weight=weight, **more)
+
+    monkeypatch.setattr(filling, "rank_in_order", only_in_order)
+    write_textgrids(tiers, rows, scratch_dir, by_start=True)
+    assert sorted(expected) == ["a.TextGrid", "b.TextGrid", "c.TextGrid"]
+    for name, lines in expected.items():
+        with open(f"{scratch_dir}/{name}", encoding="utf-8") as file:
+            assert file.read() == "".join(lines)
